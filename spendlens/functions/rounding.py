@@ -30,8 +30,11 @@ def round_half_up(c: Column | str, scale: int = 2) -> Column:
 
 
 def cents(c: Column | str) -> Column:
-    """A money value in whole cents as a long, so sums are exact and order-free."""
-    return F.round(_col(c) * 100.0).cast("long")
+    """A money value in whole cents as a long, so sums are exact and order-free.
+
+    NaN and infinite values give NULL rather than an overflow error.
+    """
+    return F.round(_col(c) * 100.0).try_cast("long")
 
 
 def from_cents(c: Column | str) -> Column:

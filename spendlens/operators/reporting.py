@@ -1,8 +1,9 @@
 """Trailing-period spend, owner allocation, KPI summary and dashboard tables.
 
 Trailing periods are anchored on the latest usage date in the data, never on
-the clock.  That date is a one-row aggregate joined back as a broadcast (one
-row is a proven size bound), so the filter stays a narrow map-side predicate.
+the clock.  That date is a scalar subquery (one value, computed once and
+shipped to every task), so the period filter stays a narrow map-side
+predicate with no join.
 Money sums run over whole cents and are exact; published figures use ``r2``.
 Orderings that are published (ranks, top lists) break ties on names so the
 output does not depend on partitioning.
@@ -43,13 +44,19 @@ def latest_usage_date(daily: DataFrame) -> DataFrame:
     )
 
 
+def latest_value(daily: DataFrame):
+    """The latest usage date as a scalar-subquery column."""
+    return latest_date(daily).scalar()
+
+
+def period_start(daily: DataFrame, period_days: int = PERIOD_DAYS):
+    """First day of the trailing period, as a scalar-subquery column."""
+    return F.date_sub(latest_value(daily), period_days - 1)
+
+
 def recent_period_rows(daily: DataFrame, period_days: int = PERIOD_DAYS) -> DataFrame:
     """Daily rows in the trailing ``period_days`` calendar days ending on the latest date."""
-    anchor = latest_date(daily).select(F.date_sub("latest_date", period_days - 1).alias("_start"))
-    return (
-        daily.join(F.broadcast(anchor), F.col("usage_date") >= F.col("_start"), "inner")
-        .select(*DAILY_COLUMNS)
-    )
+    return daily.where(F.col("usage_date") >= period_start(daily, period_days)).select(*DAILY_COLUMNS)
 
 
 def trailing_30_day_spend(daily: DataFrame, period_days: int = PERIOD_DAYS) -> DataFrame:
@@ -58,8 +65,8 @@ def trailing_30_day_spend(daily: DataFrame, period_days: int = PERIOD_DAYS) -> D
         F.date_sub("latest_date", period_days - 1).alias("period_start"),
         F.col("latest_date").alias("period_end"),
     )
-    spend = recent_period_rows(daily, period_days).agg(r2(_cent_sum("total_cost_usd")).alias("last_30_day_cost_usd"))
-    return period.crossJoin(spend)
+    spend = recent_period_rows(daily, period_days).agg(r2(_cent_sum("total_cost_usd")))
+    return period.select("*", spend.scalar().alias("last_30_day_cost_usd"))
 
 
 def owner_spend(daily: DataFrame, period_days: int = PERIOD_DAYS) -> DataFrame:
@@ -113,34 +120,21 @@ def identified_excess(scored: DataFrame) -> DataFrame:
 
 
 def kpi_summary(daily: DataFrame, scored: DataFrame, period_days: int = PERIOD_DAYS) -> DataFrame:
-    """The one-row KPI summary: a cross join of one-row aggregates."""
-    latest = latest_date(daily)
-    recent = recent_period_rows(daily, period_days).agg(
-        r2(_cent_sum("total_cost_usd")).alias("last_30_day_cost_usd")
-    )
-    flags = scored.agg(
-        F.count_if("is_anomaly").alias("anomaly_count"),
-        r2(from_cents(F.coalesce(F.sum(F.when(F.col("is_anomaly"), cents("excess_cost_usd"))), F.lit(0)))).alias(
-            "identified_excess_cost_usd"
-        ),
-    )
+    """The one-row KPI summary: the forecast row with the other figures as scalar subqueries."""
+    recent = recent_period_rows(daily, period_days).agg(r2(_cent_sum("total_cost_usd")))
+    flagged_cents = F.sum(F.when(F.col("is_anomaly"), cents("excess_cost_usd")))
+    count = scored.agg(F.count_if("is_anomaly"))
+    excess = scored.agg(r2(from_cents(F.coalesce(flagged_cents, F.lit(0)))))
     owner = _top_owner(daily, period_days).select("highest_cost_owner")
-    forecast = spend_forecast(daily)
-    return (
-        latest.crossJoin(recent)
-        .crossJoin(flags)
-        .crossJoin(owner)
-        .crossJoin(forecast)
-        .select(
-            "latest_date",
-            "last_30_day_cost_usd",
-            "anomaly_count",
-            "identified_excess_cost_usd",
-            "highest_cost_owner",
-            "current_daily_run_rate_usd",
-            "next_30_day_forecast_usd",
-            "daily_trend_usd",
-        )
+    return spend_forecast(daily).select(
+        latest_value(daily).alias("latest_date"),
+        recent.scalar().alias("last_30_day_cost_usd"),
+        count.scalar().alias("anomaly_count"),
+        excess.scalar().alias("identified_excess_cost_usd"),
+        owner.scalar().alias("highest_cost_owner"),
+        "current_daily_run_rate_usd",
+        "next_30_day_forecast_usd",
+        "daily_trend_usd",
     )
 
 
@@ -265,10 +259,8 @@ def top_connectors(daily: DataFrame, scored: DataFrame, k: int = TOP_CONNECTORS,
         .agg(_cent_sum("total_cost_usd").alias("total_cost_usd"))
     )
     top = per_connector.orderBy(F.col("total_cost_usd").desc(), F.col("connector").asc()).limit(k)
-    anchor = latest_date(daily).select(F.date_sub("latest_date", period_days - 1).alias("_start"))
     flagged = (
-        scored.where("is_anomaly")
-        .join(F.broadcast(anchor), F.col("usage_date") >= F.col("_start"))
+        scored.where(F.col("is_anomaly") & (F.col("usage_date") >= period_start(daily, period_days)))
         .groupBy("connector")
         .agg(F.count(F.lit(1)).alias("flagged_days"))
     )
@@ -362,13 +354,11 @@ def warehouse_share(daily: DataFrame, period_days: int = PERIOD_DAYS) -> DataFra
 
 def week_over_week_change(daily: DataFrame) -> DataFrame:
     """Each connector's spend in the latest 7 days against the 7 days before."""
-    anchor = latest_date(daily)
-    days_back = F.datediff(F.col("latest_date"), F.col("usage_date"))
-    windowed = (
-        daily.where(F.col("connector").isNotNull())
-        .join(F.broadcast(anchor), how="cross")
-        .where((days_back >= 0) & (days_back <= 13))
+    days_back = F.datediff(latest_value(daily), F.col("usage_date"))
+    windowed = daily.where(F.col("connector").isNotNull()).withColumn("_back", days_back).where(
+        (F.col("_back") >= 0) & (F.col("_back") <= 13)
     )
+    days_back = F.col("_back")
     last = F.sum(F.when(days_back <= 6, cents("total_cost_usd")))
     prior = F.sum(F.when(days_back >= 7, cents("total_cost_usd")))
     sums = windowed.groupBy("connector").agg(

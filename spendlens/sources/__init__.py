@@ -14,7 +14,7 @@ from spendlens.sources.billing import (
     required_columns_check,
     type_billing,
 )
-from spendlens.sources.lineitem import lineitem_billing_view
+from spendlens.sources.lineitem import LINEITEM_BILLING_VIEW_SQL, lineitem_billing_view
 
 __all__ = [
     "BILLING_LINE_COLUMNS",

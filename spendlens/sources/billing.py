@@ -185,8 +185,8 @@ def billing_checks(raw: DataFrame) -> DataFrame:
         F.count_if(col_or_null("owner", "string").isNull()).alias("missing_owner_count"),
         F.count_if(col_or_null("rows_synced", "long") == 0).alias("zero_volume_count"),
     )
-    distinct_rows = raw.distinct().agg(F.count(F.lit(1)).alias("distinct_count"))
-    joined = counts.crossJoin(distinct_rows)
+    distinct_rows = raw.distinct().agg(F.count(F.lit(1)))
+    joined = counts.select("*", distinct_rows.scalar().alias("distinct_count"))
     first_error = (
         F.when(F.lit(bool(missing)), F.lit(missing_columns_message(missing)))
         .when(F.col("line_count") == 0, F.lit(EMPTY_INPUT_MESSAGE))
@@ -246,3 +246,9 @@ SELECT line_count, '' AS missing_columns, negative_total_count, missing_total_co
             WHEN negative_total_count > 0 THEN 'Costs must be non-negative' END AS first_error
 FROM counts, dist
 """
+
+# Stored billing lines carry every required column, so the check has no rows.
+REQUIRED_COLUMNS_CHECK_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS missing_column, CAST(NULL AS VARCHAR) AS message
+FROM (SELECT * FROM billing_lines LIMIT 0) AS empty
+"""

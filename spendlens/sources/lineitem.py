@@ -46,3 +46,16 @@ def lineitem_billing_view(lineitem: DataFrame, supplier: DataFrame, nation: Data
         (F.col("_w") / 100.0).alias("warehouse_cost_usd"),
         ((F.col("_c") + F.col("_w")) / 100.0).alias("total_cost_usd"),
     )
+
+
+# The same view as DuckDB SQL over the order-line tables; used in tests.
+LINEITEM_BILLING_VIEW_SQL = """
+SELECT CAST(l.l_shipdate AS DATE) AS usage_date, s.s_name AS connector, n.n_name AS owner,
+       'production' AS environment, CAST(trunc(l.l_quantity) AS BIGINT) * 100000 AS rows_synced,
+       l.c / 100 AS connector_cost_usd, l.w / 100 AS warehouse_cost_usd, (l.c + l.w) / 100 AS total_cost_usd
+FROM (SELECT *, round(l_extendedprice * 100) AS c,
+             floor(round(l_extendedprice * 100) * round(l_tax * 100) / 100) AS w
+      FROM lineitem) AS l
+JOIN supplier AS s ON l.l_suppkey = s.s_suppkey
+JOIN nation AS n ON s.s_nationkey = n.n_nationkey
+"""
