@@ -9,9 +9,13 @@ one-row validation check of :func:`billing_ingest`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlens.operators import anomaly, catalog, feedback, forecast, generate, lines, model, reporting, teams
+from spendlens.plans import job, sql_model
+from spendlens.session import checkpoint_dir
 from spendlens.sources import billing as billing_source
+from spendlens.sources import sinks
 from spendlens.sources.billing import read_table, type_billing
 from spendlens.sources.lineitem import lineitem_billing_view as _lineitem_view
 
@@ -274,10 +278,6 @@ def cost_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.cost_reconciliation(billing_lines(spark, data_dir))
 
 
-def bad_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lines.bad_row_quarantine(billing_lines(spark, data_dir))
-
-
 def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.export_reconciliation(billing_lines(spark, data_dir), read_table(spark, data_dir, "export_batches"))
 
@@ -337,3 +337,45 @@ def synthetic_billing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spike_injection(spark: SparkSession, data_dir: str) -> DataFrame:
     return generate.spike_injection(read_table(spark, data_dir, "connector_catalog"))
+
+
+# -- jobs with written outputs ---------------------------------------------------
+
+def _output_dir(spark: SparkSession, name: str, output_dir: str | None) -> str:
+    if output_dir:
+        return output_dir
+    return f"{checkpoint_dir(spark).rstrip('/')}/outputs/{name}"
+
+
+def sql_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sql_model.run_sql_model(typed_billing(spark, data_dir))
+
+
+def billing_spend_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The end-to-end run over ``billing_lines``; outputs go to ``output_dir``."""
+    out = _output_dir(spark, "billing_spend_run", output_dir)
+    return job.run_billing_spend(spark, f"{data_dir.rstrip('/')}/billing_lines.parquet", out)
+
+
+def anomaly_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes the flagged rows as headered text and returns them as read back."""
+    out = _output_dir(spark, "anomaly_export", output_dir)
+    exported = anomaly.anomaly_export(scored(spark, data_dir))
+    sinks.write_csv(exported, out)
+    back = sinks.read_csv_typed(spark, out, exported.schema)
+    return back.orderBy("connector", "usage_date", "owner", "environment")
+
+
+def bad_row_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes valid and quarantined lines to two tables and returns every line's verdict
+    as read back from them."""
+    out = _output_dir(spark, "bad_row_quarantine", output_dir).rstrip("/")
+    valid, bad = lines.split_quarantine(billing_lines(spark, data_dir))
+    sinks.write_table(valid, f"{out}/valid")
+    sinks.write_table(bad, f"{out}/quarantine")
+    kept = sinks.read_written_table(spark, f"{out}/valid")
+    held = sinks.read_written_table(spark, f"{out}/quarantine")
+    cols = ["line_id", "exported_at", "usage_date", "connector", "total_cost_usd"]
+    return kept.select(*cols, F.lit(True).alias("is_valid"), F.lit(None).cast("string").alias("reason")).unionByName(
+        held.select(*cols, F.lit(False).alias("is_valid"), "reason")
+    )
