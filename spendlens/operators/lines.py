@@ -223,7 +223,17 @@ SELECT * EXCLUDE (rn) FROM (
 """
 LINE_LATEST_VERSION_SQL = _LATEST_SQL
 
-DAILY_COST_CURRENT_SQL = f"""
+
+
+def daily_current_sql(source: str) -> str:
+    """DuckDB daily model over the latest version of each line of ``source``."""
+    latest = f"""
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY exported_at DESC) AS rn FROM {source} AS src
+) AS v WHERE rn = 1
+"""
+    typed = BILLING_INGEST_SQL.replace("FROM billing_lines", f"FROM ({latest}) AS latest")
+    return f"""
 SELECT usage_date, connector, owner, environment,
        SUM(rows_synced) AS rows_synced,
        CAST(ROUND(SUM(CAST(connector_cost_usd AS DECIMAL(18, 2))), 2) AS DOUBLE) AS connector_cost_usd,
@@ -231,11 +241,14 @@ SELECT usage_date, connector, owner, environment,
        CAST(ROUND(SUM(CAST(total_cost_usd AS DECIMAL(18, 2))), 2) AS DOUBLE) AS total_cost_usd,
        ROUND(CAST(SUM(CAST(total_cost_usd AS DECIMAL(18, 2))) AS DOUBLE)
              / NULLIF(SUM(rows_synced), 0) * 1000000, 2) AS cost_per_million_rows_usd
-FROM ({BILLING_INGEST_SQL.replace("FROM billing_lines", f"FROM ({_LATEST_SQL}) AS latest")}) AS typed
+FROM ({typed}) AS typed
 WHERE usage_date IS NOT NULL
 GROUP BY usage_date, connector, owner, environment
 """
 
+
+DAILY_COST_CURRENT_SQL = daily_current_sql("billing_lines")
+
 COST_RECONCILIATION_SQL = """
 WITH c AS (
     SELECT *, CASE WHEN NOT isnan(total_cost_usd)

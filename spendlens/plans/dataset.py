@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators import anomaly, catalog, feedback, forecast, generate, lines, model, reporting, teams
-from spendlens.plans import job, sql_model
+from spendlens.plans import backfill, job, sql_model
 from spendlens.session import checkpoint_dir
 from spendlens.sources import billing as billing_source
 from spendlens.sources import sinks
@@ -379,3 +379,14 @@ def bad_row_quarantine(spark: SparkSession, data_dir: str, output_dir: str | Non
     return kept.select(*cols, F.lit(True).alias("is_valid"), F.lit(None).cast("string").alias("reason")).unionByName(
         held.select(*cols, F.lit(False).alias("is_valid"), "reason")
     )
+
+
+def backfill_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stored table before the cutoff, merged with later deliveries; written under ``output_dir``."""
+    out = _output_dir(spark, "backfill_merge", output_dir)
+    return backfill.backfill_merge(spark, billing_lines(spark, data_dir), out)
+
+
+def rescore_after_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    out = _output_dir(spark, "rescore_after_backfill", output_dir)
+    return backfill.rescore_after_backfill(spark, billing_lines(spark, data_dir), out)
