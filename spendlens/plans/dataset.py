@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators import anomaly, catalog, feedback, forecast, generate, lines, model, reporting, teams
-from spendlens.plans import backfill, job, sql_model
+from spendlens.plans import backfill, incremental, job, sql_model
 from spendlens.session import checkpoint_dir
 from spendlens.sources import billing as billing_source
 from spendlens.sources import sinks
@@ -390,3 +390,11 @@ def backfill_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
 def rescore_after_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     out = _output_dir(spark, "rescore_after_backfill", output_dir)
     return backfill.rescore_after_backfill(spark, billing_lines(spark, data_dir), out)
+
+
+def incremental_daily_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load every listed export, one at a time, into a stored daily table."""
+    out = _output_dir(spark, "incremental_daily_append", output_dir)
+    return incremental.incremental_daily_append(
+        spark, billing_lines(spark, data_dir), read_table(spark, data_dir, "export_batches"), out
+    )
