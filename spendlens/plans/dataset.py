@@ -8,6 +8,8 @@ one-row validation check of :func:`billing_ingest`.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -341,10 +343,13 @@ def spike_injection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- jobs with written outputs ---------------------------------------------------
 
-def _output_dir(spark: SparkSession, name: str, output_dir: str | None) -> str:
+def _output_dir(spark: SparkSession, name: str, output_dir: str | None, data_dir: str = "") -> str:
+    """``output_dir`` when given, else a folder for this query and input under the
+    session's checkpoint folder (shared storage on a cluster)."""
     if output_dir:
         return output_dir
-    return f"{checkpoint_dir(spark).rstrip('/')}/outputs/{name}"
+    tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{checkpoint_dir(spark).rstrip('/')}/outputs/{name}/{tag}"
 
 
 def sql_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,13 +358,13 @@ def sql_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def billing_spend_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The end-to-end run over ``billing_lines``; outputs go to ``output_dir``."""
-    out = _output_dir(spark, "billing_spend_run", output_dir)
+    out = _output_dir(spark, "billing_spend_run", output_dir, data_dir)
     return job.run_billing_spend(spark, f"{data_dir.rstrip('/')}/billing_lines.parquet", out)
 
 
 def anomaly_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Writes the flagged rows as headered text and returns them as read back."""
-    out = _output_dir(spark, "anomaly_export", output_dir)
+    out = _output_dir(spark, "anomaly_export", output_dir, data_dir)
     exported = anomaly.anomaly_export(scored(spark, data_dir))
     sinks.write_csv(exported, out)
     back = sinks.read_csv_typed(spark, out, exported.schema)
@@ -369,7 +374,7 @@ def anomaly_export(spark: SparkSession, data_dir: str, output_dir: str | None =
 def bad_row_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Writes valid and quarantined lines to two tables and returns every line's verdict
     as read back from them."""
-    out = _output_dir(spark, "bad_row_quarantine", output_dir).rstrip("/")
+    out = _output_dir(spark, "bad_row_quarantine", output_dir, data_dir).rstrip("/")
     valid, bad = lines.split_quarantine(billing_lines(spark, data_dir))
     sinks.write_table(valid, f"{out}/valid")
     sinks.write_table(bad, f"{out}/quarantine")
@@ -383,18 +388,18 @@ def bad_row_quarantine(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def backfill_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stored table before the cutoff, merged with later deliveries; written under ``output_dir``."""
-    out = _output_dir(spark, "backfill_merge", output_dir)
+    out = _output_dir(spark, "backfill_merge", output_dir, data_dir)
     return backfill.backfill_merge(spark, billing_lines(spark, data_dir), out)
 
 
 def rescore_after_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    out = _output_dir(spark, "rescore_after_backfill", output_dir)
+    out = _output_dir(spark, "rescore_after_backfill", output_dir, data_dir)
     return backfill.rescore_after_backfill(spark, billing_lines(spark, data_dir), out)
 
 
 def incremental_daily_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load every listed export, one at a time, into a stored daily table."""
-    out = _output_dir(spark, "incremental_daily_append", output_dir)
+    out = _output_dir(spark, "incremental_daily_append", output_dir, data_dir)
     return incremental.incremental_daily_append(
         spark, billing_lines(spark, data_dir), read_table(spark, data_dir, "export_batches"), out
     )
