@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.operators import anomaly, catalog, feedback, forecast, generate, lines, model, reporting, teams
+from spendlens.operators import anomaly, catalog, feedback, forecast, generate, lines, model, reporting, teams, triage
 from spendlens.plans import backfill, incremental, job, sql_model
 from spendlens.session import checkpoint_dir
 from spendlens.sources import billing as billing_source
@@ -403,3 +403,9 @@ def incremental_daily_append(spark: SparkSession, data_dir: str, output_dir: str
     return incremental.incremental_daily_append(
         spark, billing_lines(spark, data_dir), read_table(spark, data_dir, "export_batches"), out
     )
+
+
+def anomaly_triage_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn waste probability from reviewer verdicts; score unreviewed flagged days."""
+    verdicts = feedback.feedback_latest(read_table(spark, data_dir, "anomaly_feedback"))
+    return triage.anomaly_triage(scored(spark, data_dir), verdicts, read_table(spark, data_dir, "connector_catalog"))
