@@ -15,6 +15,7 @@ from spendlens.plans import dataset
 from tests.compare import assert_same
 
 SQL_MODULES = (
+    "spendlens.plans.job",
     "spendlens.plans.incremental",
     "spendlens.plans.backfill",
     "spendlens.plans.sql_model",
