@@ -15,7 +15,9 @@ def strict_iso_date(c: Column | str) -> Column:
     such as 2026-02-30 all give NULL.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.when(col.rlike(ISO_DATE_PATTERN), F.try_to_date(col, "yyyy-MM-dd"))
+    # Once the shape is fixed by the pattern, a plain cast parses it; the cast
+    # yields NULL for days that do not exist and is cheaper than a formatter.
+    return F.when(col.rlike(ISO_DATE_PATTERN), col.try_cast("date"))
 
 
 def utc_date(c: Column | str) -> Column:

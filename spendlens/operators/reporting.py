@@ -123,14 +123,17 @@ def kpi_summary(daily: DataFrame, scored: DataFrame, period_days: int = PERIOD_D
     """The one-row KPI summary: the forecast row with the other figures as scalar subqueries."""
     recent = recent_period_rows(daily, period_days).agg(r2(_cent_sum("total_cost_usd")))
     flagged_cents = F.sum(F.when(F.col("is_anomaly"), cents("excess_cost_usd")))
-    count = scored.agg(F.count_if("is_anomaly"))
-    excess = scored.agg(r2(from_cents(F.coalesce(flagged_cents, F.lit(0)))))
+    # Both flag figures come from one pass over the scored rows.
+    flags = scored.agg(F.struct(
+        F.count_if("is_anomaly").alias("n"),
+        r2(from_cents(F.coalesce(flagged_cents, F.lit(0)))).alias("excess"),
+    )).scalar()
     owner = _top_owner(daily, period_days).select("highest_cost_owner")
     return spend_forecast(daily).select(
         latest_value(daily).alias("latest_date"),
         recent.scalar().alias("last_30_day_cost_usd"),
-        count.scalar().alias("anomaly_count"),
-        excess.scalar().alias("identified_excess_cost_usd"),
+        flags.getField("n").alias("anomaly_count"),
+        flags.getField("excess").alias("identified_excess_cost_usd"),
         owner.scalar().alias("highest_cost_owner"),
         "current_daily_run_rate_usd",
         "next_30_day_forecast_usd",

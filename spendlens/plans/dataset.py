@@ -37,6 +37,17 @@ def daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.daily_cost_model(typed_billing(spark, data_dir))
 
 
+def shared_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily model written once to the reliable checkpoint folder.
+
+    For queries that read the daily table more than once (a trailing-period
+    anchor and the rows it filters, several KPI figures): the billing lines are
+    scanned and aggregated once, and every use reads the small daily table.
+    """
+    checkpoint_dir(spark)
+    return daily(spark, data_dir).checkpoint(eager=True)
+
+
 def scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomaly scoring of the daily model with default parameters."""
     return anomaly.anomaly_scoring(daily(spark, data_dir))
@@ -169,19 +180,19 @@ def latest_usage_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_period_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reporting.recent_period_rows(daily(spark, data_dir))
+    return reporting.recent_period_rows(shared_daily(spark, data_dir))
 
 
 def trailing_30_day_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reporting.trailing_30_day_spend(daily(spark, data_dir))
+    return reporting.trailing_30_day_spend(shared_daily(spark, data_dir))
 
 
 def owner_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reporting.owner_spend(daily(spark, data_dir))
+    return reporting.owner_spend(shared_daily(spark, data_dir))
 
 
 def top_owner(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reporting.top_owner(daily(spark, data_dir))
+    return reporting.top_owner(shared_daily(spark, data_dir))
 
 
 def anomaly_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +204,7 @@ def identified_excess(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = daily(spark, data_dir)
+    d = shared_daily(spark, data_dir)
     return reporting.kpi_summary(d, anomaly.anomaly_scoring(d))
 
 
@@ -214,11 +225,11 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def connector_cost_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reporting.connector_cost_share(daily(spark, data_dir))
+    return reporting.connector_cost_share(shared_daily(spark, data_dir))
 
 
 def top_connectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = daily(spark, data_dir)
+    d = shared_daily(spark, data_dir)
     return reporting.top_connectors(d, anomaly.anomaly_scoring(d))
 
 
@@ -235,11 +246,11 @@ def connector_anomaly_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reporting.warehouse_share(daily(spark, data_dir))
+    return reporting.warehouse_share(shared_daily(spark, data_dir))
 
 
 def week_over_week_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reporting.week_over_week_change(daily(spark, data_dir))
+    return reporting.week_over_week_change(shared_daily(spark, data_dir))
 
 
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +270,7 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reporting.weekday_calendar(daily(spark, data_dir))
+    return reporting.weekday_calendar(shared_daily(spark, data_dir))
 
 
 # -- billing lines ---------------------------------------------------------------
@@ -311,11 +322,11 @@ def budget_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def budget_breach_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.budget_breach_forecast(daily(spark, data_dir), read_table(spark, data_dir, "connector_catalog"))
+    return catalog.budget_breach_forecast(shared_daily(spark, data_dir), read_table(spark, data_dir, "connector_catalog"))
 
 
 def team_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    spend = reporting.owner_spend(daily(spark, data_dir)).select("owner", "total_cost_usd")
+    spend = reporting.owner_spend(shared_daily(spark, data_dir)).select("owner", "total_cost_usd")
     return teams.team_rollup(spend, read_table(spark, data_dir, "owner_teams"))
 
 

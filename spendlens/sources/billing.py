@@ -163,9 +163,12 @@ def billing_checks(raw: DataFrame) -> DataFrame:
     """One row of validation counts over all delivered lines.
 
     Unlike :func:`require_valid` it never stops early, so a run can report
-    every broken rule at once.  ``duplicate_line_count`` needs the distinct
-    complete rows, the only shuffle; the other counts are one map-side
-    aggregation.
+    every broken rule at once.  ``duplicate_line_count`` needs the number of
+    distinct complete rows, the only shuffle; the other counts are one
+    map-side aggregation.  Delivered lines promise that ``(line_id,
+    exported_at)`` determines the whole row, so when both columns are present
+    the distinct count shuffles just those two narrow columns instead of
+    whole rows (long resource paths included).
     """
     typed = type_billing(raw)
     present = set(typed.columns)
@@ -185,7 +188,8 @@ def billing_checks(raw: DataFrame) -> DataFrame:
         F.count_if(col_or_null("owner", "string").isNull()).alias("missing_owner_count"),
         F.count_if(col_or_null("rows_synced", "long") == 0).alias("zero_volume_count"),
     )
-    distinct_rows = raw.distinct().agg(F.count(F.lit(1)))
+    identity = ["line_id", "exported_at"] if {"line_id", "exported_at"} <= set(raw.columns) else raw.columns
+    distinct_rows = raw.select(*identity).distinct().agg(F.count(F.lit(1)))
     joined = counts.select("*", distinct_rows.scalar().alias("distinct_count"))
     first_error = (
         F.when(F.lit(bool(missing)), F.lit(missing_columns_message(missing)))
