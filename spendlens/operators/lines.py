@@ -51,21 +51,43 @@ def line_dedup(lines: DataFrame) -> DataFrame:
     return lines.select(*LINE_COLUMNS).distinct()
 
 
-def line_latest_version(lines: DataFrame) -> DataFrame:
+def line_latest_version(lines: DataFrame, columns=LINE_COLUMNS) -> DataFrame:
     """The latest delivered version of every line id.
 
     The maximum of ``struct(exported_at, ...)`` per line id picks the latest
     delivery and, among copies, a deterministic one; it is a partial
-    aggregate, so repeated deliveries collapse before the shuffle.
+    aggregate, so repeated deliveries collapse before the shuffle.  Only
+    ``columns`` travel through the shuffle, so a caller that needs a few
+    columns does not move long text it will drop.
     """
-    rest = [c for c in LINE_COLUMNS if c not in ("line_id", "exported_at")]
+    rest = [c for c in columns if c not in ("line_id", "exported_at")]
     latest = lines.groupBy("line_id").agg(F.max(F.struct("exported_at", *rest)).alias("_v"))
-    return latest.select(*[F.col("line_id") if c == "line_id" else F.col(f"_v.{c}").alias(c) for c in LINE_COLUMNS])
+    return latest.select(*[F.col("line_id") if c == "line_id" else F.col(f"_v.{c}").alias(c) for c in columns])
+
+
+# The columns the daily model reads from a line, with its identity.
+MODEL_LINE_COLUMNS = (
+    "line_id",
+    "usage_date",
+    "connector",
+    "owner",
+    "environment",
+    "rows_synced",
+    "connector_cost_usd",
+    "warehouse_cost_usd",
+    "total_cost_usd",
+    "exported_at",
+)
 
 
 def daily_cost_current(lines: DataFrame) -> DataFrame:
-    """The daily cost model over the current version of each line."""
-    return daily_cost_model(type_billing(line_latest_version(lines)))
+    """The daily cost model over the current version of each line.
+
+    Copies of a line are identical by the table's promise, so carrying only
+    the model's columns through the latest-version shuffle gives the same
+    rows as carrying all of them.
+    """
+    return daily_cost_model(type_billing(line_latest_version(lines, MODEL_LINE_COLUMNS)))
 
 
 def _is_missing(c: Column) -> Column:

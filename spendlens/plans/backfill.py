@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.dates import strict_iso_date
 from spendlens.operators import anomaly
-from spendlens.operators.lines import daily_cost_current, exported_before, line_latest_version
+from spendlens.operators.lines import MODEL_LINE_COLUMNS, daily_cost_current, exported_before, line_latest_version
 from spendlens.operators.model import DAILY_COLUMNS, DAILY_KEYS, daily_cost_model
 from spendlens.sources import sinks
 from spendlens.sources.billing import type_billing
@@ -71,7 +71,7 @@ def recompute_touched(history: DataFrame, batch: DataFrame, keys: DataFrame) ->
     """Daily rows of the touched keys from the current version of every line."""
     everything = history.unionByName(batch)
     candidates = _semi(_line_keys(everything), keys).select("line_id").distinct()
-    current = line_latest_version(everything.join(candidates, "line_id", "left_semi"))
+    current = line_latest_version(everything.join(candidates, "line_id", "left_semi"), MODEL_LINE_COLUMNS)
     return _semi(daily_cost_model(type_billing(current)), keys)
 
 
