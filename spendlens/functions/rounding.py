@@ -50,3 +50,14 @@ def money_label(c: Column | str) -> Column:
 def score_label(c: Column | str) -> Column:
     """A score with one decimal, half to even, without thousands separators."""
     return F.regexp_replace(F.format_number(_col(c), 1), ",", "")
+
+
+def r2_mean_of_cents(cents_sum: Column | str, count: Column | str) -> Column:
+    """``r2`` of a mean of whole-cent amounts, computed exactly.
+
+    The mean in cents is ``cents_sum / count``; it is rounded half to even as
+    a decimal, so a mean that falls exactly on half a cent rounds the same way
+    whatever order the floating-point sum would have taken.
+    """
+    exact = _col(cents_sum).cast("decimal(38,0)") / _col(count).cast("decimal(38,0)")
+    return (F.bround(exact, 0).cast("double") / 100.0) + F.lit(0.0)
