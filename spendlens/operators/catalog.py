@@ -35,16 +35,21 @@ def catalog_conformance(billing: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("_key", _norm("connector"))
     )
-    matches = catalog.groupBy(_norm("connector").alias("_key")).agg(F.min("connector").alias("catalog_match"))
-    details = catalog.select(
-        F.col("connector").alias("catalog_match"),
-        F.col("owner").alias("_cat_owner"),
-        "created_date",
-        "retired_date",
+    # One pass over the catalog: per normalised name, the smallest matching
+    # catalog entry with its details, and every exact name sharing that key
+    # (an exact match always shares the normalised key).
+    resolved = catalog.groupBy(_norm("connector").alias("_key")).agg(
+        F.min(F.struct(
+            F.col("connector").alias("catalog_match"),
+            F.col("owner").alias("_cat_owner"),
+            "created_date",
+            "retired_date",
+        )).alias("_best"),
+        F.collect_set("connector").alias("_names"),
+    ).select("_key", "_best.*", "_names")
+    joined = counts.join(resolved, "_key", "left").withColumn(
+        "in_catalog", F.coalesce(F.array_contains("_names", F.col("connector")), F.lit(False))
     )
-    exact = catalog.select(F.col("connector").alias("_exact"), F.lit(True).alias("in_catalog"))
-    resolved = matches.join(details, "catalog_match")
-    joined = counts.join(resolved, "_key", "left").join(exact, F.col("connector") == F.col("_exact"), "left")
     owner_off = F.col("owner").isNotNull() & F.col("catalog_match").isNotNull() & (F.col("owner") != F.col("_cat_owner"))
     day = F.col("usage_date")
     outside = (
