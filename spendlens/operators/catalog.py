@@ -10,7 +10,7 @@ join input is bounded by the daily grain, not the line count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.rounding import cents, from_cents
@@ -173,3 +173,58 @@ LEFT JOIN mtd ON mtd.connector = c.connector
 LEFT JOIN f ON f.connector = c.connector
 WHERE c.monthly_budget_usd IS NOT NULL
 """
+
+
+def connector_budget_burn(daily: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Daily month-to-date spend of each budgeted connector against a straight-line
+    budget path (budget x day of month / days in month), to warn before month end.
+
+    One row per budgeted connector and billed date; the running sum is a
+    window per (connector, month), so each partition holds one month of one
+    connector.
+    """
+    budgets = catalog.where(F.col("monthly_budget_usd").isNotNull()).select("connector", "monthly_budget_usd")
+    per_day = (
+        daily.join(budgets, "connector")
+        .groupBy("connector", "usage_date")
+        .agg(
+            F.coalesce(F.sum(cents("total_cost_usd")), F.lit(0)).alias("_cents"),
+            F.first("monthly_budget_usd").alias("monthly_budget_usd"),
+        )
+        .withColumn("month", F.trunc("usage_date", "month"))
+    )
+    running = Window.partitionBy("connector", "month").orderBy("usage_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    days_in_month = F.dayofmonth(F.last_day("usage_date"))
+    path = F.col("monthly_budget_usd") * F.dayofmonth("usage_date") / days_in_month
+    burned = per_day.select(
+        "connector",
+        "month",
+        "usage_date",
+        from_cents("_cents").alias("spend_usd"),
+        from_cents(F.sum("_cents").over(running)).alias("month_to_date_usd"),
+        path.alias("budget_path_usd"),
+        "monthly_budget_usd",
+    )
+    return burned.withColumn("over_path", F.col("month_to_date_usd") > F.col("budget_path_usd"))
+
+
+CONNECTOR_BUDGET_BURN_SQL = f"""
+WITH per_day AS (
+    SELECT d.connector, d.usage_date, coalesce(sum(d.total_cost_usd), 0.0) AS spend_usd,
+           any_value(c.monthly_budget_usd) AS monthly_budget_usd
+    FROM ({DAILY_COST_MODEL_SQL}) AS d JOIN connector_catalog AS c ON c.connector = d.connector
+    WHERE c.monthly_budget_usd IS NOT NULL
+    GROUP BY d.connector, d.usage_date
+)
+SELECT connector, CAST(date_trunc('month', usage_date) AS DATE) AS month, usage_date, spend_usd,
+       sum(spend_usd) OVER (PARTITION BY connector, date_trunc('month', usage_date) ORDER BY usage_date
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS month_to_date_usd,
+       monthly_budget_usd * dayofmonth(usage_date) / dayofmonth(last_day(usage_date)) AS budget_path_usd,
+       monthly_budget_usd,
+       sum(spend_usd) OVER (PARTITION BY connector, date_trunc('month', usage_date) ORDER BY usage_date
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           > monthly_budget_usd * dayofmonth(usage_date) / dayofmonth(last_day(usage_date)) AS over_path
+FROM per_day
+"""

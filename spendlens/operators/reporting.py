@@ -692,3 +692,53 @@ SELECT days.usage_date, CAST(days.usage_date - first_day AS INTEGER) AS day_inde
        billed.usage_date IS NOT NULL AS has_billing
 FROM days LEFT JOIN billed ON days.usage_date = billed.usage_date
 """
+
+
+def owner_handover_timeline(daily: DataFrame) -> DataFrame:
+    """Per connector, the unbroken periods during which each owner was billed.
+
+    Dates are the connector's billed dates in order; a period is a maximal run
+    of consecutive billed dates of the connector on which the owner appears
+    (gaps-and-islands: the connector's date rank minus the owner's own rank is
+    constant within a run).  NULL owners are left out.
+    """
+    per_day = (
+        daily.where(F.col("connector").isNotNull())
+        .groupBy("connector", "usage_date", "owner")
+        .agg(_cent_sum("total_cost_usd").alias("_cost"))
+    )
+    billed = per_day.select("connector", "usage_date").distinct().withColumn(
+        "_date_rank", F.row_number().over(Window.partitionBy("connector").orderBy("usage_date"))
+    )
+    owned = per_day.where(F.col("owner").isNotNull()).join(billed, ["connector", "usage_date"])
+    island = F.col("_date_rank") - F.row_number().over(
+        Window.partitionBy("connector", "owner").orderBy("usage_date")
+    )
+    runs = owned.withColumn("_island", island)
+    return runs.groupBy("connector", "owner", "_island").agg(
+        F.min("usage_date").alias("first_date"),
+        F.max("usage_date").alias("last_date"),
+        F.count(F.lit(1)).alias("billed_days"),
+        F.sum("_cost").alias("total_cost_usd"),
+    ).drop("_island")
+
+
+OWNER_HANDOVER_TIMELINE_SQL = f"""
+WITH per_day AS (
+    SELECT connector, usage_date, owner, coalesce(sum(total_cost_usd), 0.0) AS cost
+    FROM {_DAILY} AS d WHERE connector IS NOT NULL GROUP BY connector, usage_date, owner
+),
+billed AS (
+    SELECT connector, usage_date, row_number() OVER (PARTITION BY connector ORDER BY usage_date) AS date_rank
+    FROM (SELECT DISTINCT connector, usage_date FROM per_day) AS x
+),
+runs AS (
+    SELECT p.connector, p.owner, p.usage_date, p.cost,
+           b.date_rank - row_number() OVER (PARTITION BY p.connector, p.owner ORDER BY p.usage_date) AS island
+    FROM per_day AS p JOIN billed AS b USING (connector, usage_date)
+    WHERE p.owner IS NOT NULL
+)
+SELECT connector, owner, min(usage_date) AS first_date, max(usage_date) AS last_date,
+       count(*) AS billed_days, sum(cost) AS total_cost_usd
+FROM runs GROUP BY connector, owner, island
+"""

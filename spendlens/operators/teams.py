@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.rounding import cents, from_cents, r2
+
 from spendlens.operators.anomaly import ANOMALY_FLAGS_SQL
 from spendlens.operators.reporting import OWNER_SPEND_SQL
 from spendlens.session import checkpoint_dir
@@ -181,3 +183,27 @@ SELECT f.usage_date, f.connector, f.owner, f.environment, f.excess_cost_usd, f.a
        r.routed_team, r.alert_channel, CAST(r.hops AS INTEGER) AS hops
 FROM ({ANOMALY_FLAGS_SQL}) AS f LEFT JOIN routes AS r ON r.team = f.owner
 """
+
+
+def anomaly_alert_digest(routed: DataFrame) -> DataFrame:
+    """Per alert channel and usage date: the day's routed alerts in one row.
+
+    ``routed`` is the output of :func:`alert_routing`; alerts nobody could be
+    routed to form their own rows with NULL team and channel.
+    """
+    return routed.groupBy("routed_team", "alert_channel", "usage_date").agg(
+        F.count(F.lit(1)).alias("alert_count"),
+        F.count_distinct("connector").alias("connector_count"),
+        r2(from_cents(F.sum(cents("excess_cost_usd")))).alias("excess_cost_usd"),
+        F.max("anomaly_score").alias("worst_score"),
+    )
+
+
+ANOMALY_ALERT_DIGEST_SQL = f"""
+SELECT routed_team, alert_channel, usage_date, count(*) AS alert_count,
+       count(DISTINCT connector) AS connector_count,
+       round_even(sum(excess_cost_usd) * 100, 0) / 100 + 0.0 AS excess_cost_usd,
+       max(anomaly_score) AS worst_score
+FROM ({ALERT_ROUTING_SQL}) AS routed
+GROUP BY routed_team, alert_channel, usage_date
+"""

@@ -420,3 +420,15 @@ def anomaly_triage_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn waste probability from reviewer verdicts; score unreviewed flagged days."""
     verdicts = feedback.feedback_latest(read_table(spark, data_dir, "anomaly_feedback"))
     return triage.anomaly_triage(scored(spark, data_dir), verdicts, read_table(spark, data_dir, "connector_catalog"))
+
+
+def owner_handover_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reporting.owner_handover_timeline(daily(spark, data_dir))
+
+
+def anomaly_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return teams.anomaly_alert_digest(alert_routing(spark, data_dir))
+
+
+def connector_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.connector_budget_burn(daily(spark, data_dir), read_table(spark, data_dir, "connector_catalog"))
