@@ -39,7 +39,7 @@ LINE_COLUMNS = (
     "exported_at",
 )
 MAX_LAG_DAYS = 3
-QUANTILE_ACCURACY = 10000
+QUANTILE_ACCURACY = 1000
 DISTINCT_RSD = 0.01
 
 
