@@ -29,6 +29,37 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     return spark
 
 
+def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of billing lines.
+
+    Scan splits of ``target_partition_bytes`` keep each task's input bounded;
+    the initial shuffle partition count is sized from the input (at least
+    three waves of tasks), and adaptive execution then coalesces the small
+    post-aggregation shuffles (the daily grain is far smaller than the lines)
+    and splits skewed ones.  Dimension sides are broadcast only when measured
+    below the threshold.
+    """
+    by_size = -(-input_bytes // target_partition_bytes)
+    partitions = max(3 * total_cores, min(by_size, 200_000))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
+def apply_conf(spark: SparkSession, conf: dict[str, str]) -> SparkSession:
+    """Set runtime SQL settings on an existing session."""
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder of the session.
 
