@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -63,25 +62,18 @@ def apply_conf(spark: SparkSession, conf: dict[str, str]) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder of the session.
 
-    On a cluster this is the shared folder named by ``spark.checkpoint.dir``;
-    it is only set here when the session has none (local runs and tests), in
-    which case a fresh folder under the system temp directory is used.
+    On a cluster this is the shared folder named by ``spark.checkpoint.dir``
+    and it must be set: a machine-local folder would not survive the loss of
+    an executor.  Only a local-mode session without one gets a fresh folder
+    under the system temp directory.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder for reliable checkpoints")
     target = configured or tempfile.mkdtemp(prefix="spendlens-ckpt-")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
-
-
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint folder for intermediate tables."""
-    base = checkpoint_dir(spark)
-    path = base.rstrip("/") + "/" + name
-    if "://" not in path or path.startswith("file:"):
-        local = path.split("file:", 1)[-1]
-        os.makedirs(local, exist_ok=True)
-    return path
