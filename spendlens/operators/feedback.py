@@ -52,3 +52,31 @@ SELECT f.flagged, l.verdict, count(*) AS day_count
 FROM l LEFT JOIN f ON f.connector = l.connector AND f.usage_date = l.usage_date
 GROUP BY f.flagged, l.verdict
 """
+
+
+def reviewer_agreement(feedback: DataFrame) -> DataFrame:
+    """Per reviewer: how often their non-blank verdicts equal the connector-day's
+    current verdict, to weigh labels before training on them."""
+    latest = feedback_latest(feedback).select(
+        "connector", "usage_date", F.col("verdict").alias("_current")
+    )
+    given = feedback.where(F.col("verdict").isNotNull()).join(latest, ["connector", "usage_date"])
+    agreed = F.col("verdict") == F.col("_current")
+    return given.groupBy("reviewer").agg(
+        F.count(F.lit(1)).alias("verdict_count"),
+        F.count_if(agreed).alias("agreed_count"),
+        (F.count_if(agreed) / F.count(F.lit(1))).alias("agreement_rate"),
+        F.count_distinct("connector", "usage_date").alias("days_reviewed"),
+        F.max("submitted_at").alias("last_submitted_at"),
+    )
+
+
+REVIEWER_AGREEMENT_SQL = f"""
+WITH l AS ({FEEDBACK_LATEST_SQL})
+SELECT f.reviewer, count(*) AS verdict_count, count(*) FILTER (WHERE f.verdict = l.verdict) AS agreed_count,
+       (count(*) FILTER (WHERE f.verdict = l.verdict)) / count(*) AS agreement_rate,
+       count(DISTINCT (f.connector, f.usage_date)) AS days_reviewed, max(f.submitted_at) AS last_submitted_at
+FROM anomaly_feedback AS f JOIN l ON l.connector = f.connector AND l.usage_date = f.usage_date
+WHERE f.verdict IS NOT NULL
+GROUP BY f.reviewer
+"""

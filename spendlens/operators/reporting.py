@@ -742,3 +742,50 @@ SELECT connector, owner, min(usage_date) AS first_date, max(usage_date) AS last_
        count(*) AS billed_days, sum(cost) AS total_cost_usd
 FROM runs GROUP BY connector, owner, island
 """
+
+
+PRICE_DRIFT_MONTHS = 3
+
+
+def connector_unit_price_drift(daily: DataFrame, months: int = PRICE_DRIFT_MONTHS) -> DataFrame:
+    """Per connector and month, cost per million rows against the mean of the
+    connector's previous ``months`` monthly unit costs, to tell price changes
+    from volume growth.  Months without volume have no unit cost and are left
+    out of the baseline; the window is per connector, one row per month.
+    """
+    monthly = (
+        daily.where(F.col("connector").isNotNull())
+        .groupBy("connector", F.trunc("usage_date", "month").alias("month"))
+        .agg(
+            F.sum(cents("total_cost_usd")).alias("_cents"),
+            F.sum("rows_synced").alias("rows_synced"),
+        )
+    )
+    unit = F.try_divide(from_cents("_cents"), F.nullif(F.col("rows_synced"), F.lit(0)).cast("double")) * 1000000.0
+    priced = monthly.select("connector", "month", "rows_synced", unit.alias("unit_cost_usd"))
+    prior = Window.partitionBy("connector").orderBy("month").rowsBetween(-months, -1)
+    baseline = F.avg("unit_cost_usd").over(prior)
+    return priced.select(
+        "connector",
+        "month",
+        "rows_synced",
+        "unit_cost_usd",
+        baseline.alias("baseline_unit_cost_usd"),
+        (F.try_divide(F.col("unit_cost_usd"), F.nullif(baseline, F.lit(0.0))) - 1.0).alias("drift_ratio"),
+    )
+
+
+CONNECTOR_UNIT_PRICE_DRIFT_SQL = f"""
+WITH m AS (
+    SELECT connector, CAST(date_trunc('month', usage_date) AS DATE) AS month,
+           sum(total_cost_usd) AS total, sum(rows_synced) AS rows_synced
+    FROM {_DAILY} AS d WHERE connector IS NOT NULL GROUP BY 1, 2
+),
+p AS (SELECT connector, month, rows_synced, total / nullif(rows_synced, 0) * 1000000 AS unit_cost_usd FROM m)
+SELECT connector, month, rows_synced, unit_cost_usd,
+       avg(unit_cost_usd) OVER (PARTITION BY connector ORDER BY month
+                                ROWS BETWEEN {PRICE_DRIFT_MONTHS} PRECEDING AND 1 PRECEDING) AS baseline_unit_cost_usd,
+       unit_cost_usd / nullif(avg(unit_cost_usd) OVER (PARTITION BY connector ORDER BY month
+                                ROWS BETWEEN {PRICE_DRIFT_MONTHS} PRECEDING AND 1 PRECEDING), 0) - 1 AS drift_ratio
+FROM p
+"""

@@ -432,3 +432,11 @@ def anomaly_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def connector_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.connector_budget_burn(daily(spark, data_dir), read_table(spark, data_dir, "connector_catalog"))
+
+
+def reviewer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feedback.reviewer_agreement(read_table(spark, data_dir, "anomaly_feedback"))
+
+
+def connector_unit_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reporting.connector_unit_price_drift(daily(spark, data_dir))
