@@ -121,3 +121,15 @@ def test_written_anomaly_export_has_header_even_when_empty(spark, sf_small):
     csvs = [f for f in os.listdir(out) if f.endswith(".csv")]
     with open(os.path.join(out, csvs[0])) as fh:
         assert fh.readline().strip().startswith("usage_date,owner,environment,rows_synced")
+
+
+def test_empty_export_keeps_its_header(spark):
+    from spendlens.sources import sinks
+
+    empty = spark.createDataFrame([], "usage_date date, owner string, total_cost_usd double")
+    out = tempfile.mkdtemp() + "/anomalies"
+    sinks.write_csv(empty, out)
+    parts = [f for f in os.listdir(out) if f.endswith(".csv")]
+    with open(os.path.join(out, parts[0])) as fh:
+        assert fh.read() == "usage_date,owner,total_cost_usd\n"
+    assert sinks.read_csv_typed(spark, out, empty.schema).count() == 0
