@@ -8,8 +8,9 @@ against the catalog's typical cost, weekend, and how often the connector was
 flagged before.  A Spark ML pipeline (assembler, scaler, logistic regression)
 is fitted with 5-fold cross-validation that chooses between the full feature
 set and the score alone and picks the regularisation, all by area under the
-ROC curve, so the model is never chosen over the score without the folds
-supporting it.  Fitting is distributed; the labelled set grows with feedback
+ROC curve.  The full feature set must beat the score alone by a clear margin
+in the folds before it is used, because with a few hundred labels a small
+fold-average gain is mostly noise and a noisy model ranks worse on new days.  Fitting is distributed; the labelled set grows with feedback
 volume, never with billing volume.
 """
 
@@ -41,6 +42,8 @@ FULL_FEATURES = (
 SCORE_ONLY = ("score",)
 SEED = 42
 FOLDS = 5
+# Fold-average AUC gain the full feature set needs over the score alone.
+FULL_MARGIN = 0.01
 
 
 def day_features(scored: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
@@ -111,8 +114,16 @@ def fit_triage(labelled: DataFrame, folds: int = FOLDS, seed: int = SEED):
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                               metricName="areaUnderROC")
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,
-                        seed=seed, parallelism=1)
-    return cv.fit(labelled).bestModel
+                        seed=seed, parallelism=4)
+    fitted = cv.fit(labelled)
+    penalised = [
+        metric - (FULL_MARGIN if len(params[assembler.inputCols]) > len(SCORE_ONLY) else 0.0)
+        for params, metric in zip(grid, fitted.avgMetrics)
+    ]
+    chosen = max(range(len(grid)), key=lambda i: (penalised[i], -i))
+    if fitted.avgMetrics[chosen] == max(fitted.avgMetrics):
+        return fitted.bestModel
+    return pipeline.fit(labelled, grid[chosen])
 
 
 def score_days(model, features: DataFrame) -> DataFrame:
