@@ -1,7 +1,10 @@
-"""The learned triage: held-out quality against the score alone, and determinism."""
+"""The learned triage: held-out quality against the score alone, determinism, and the feature-set rule."""
 
 from __future__ import annotations
 
+import random
+from datetime import date, timedelta
+
 from spendlens.operators import feedback, triage
 from spendlens.plans import dataset
 from spendlens.sources.billing import read_table
@@ -29,3 +32,17 @@ def test_same_seed_same_output_and_only_unlabelled_flagged_days(spark, sf_mid):
         .select(*key)
     )
     assert first.join(labelled, key, "left_semi").count() == 0
+
+
+def test_noise_features_do_not_replace_the_score(spark):
+    # Made-up labelled days: the label follows the score, every other feature is noise.
+    rng = random.Random(7)
+    rows = []
+    for i in range(240):
+        score = rng.uniform(0.0, 10.0)
+        label = 1.0 if score + rng.gauss(0.0, 2.5) > 6.0 else 0.0
+        noise = [rng.random() for _ in triage.FULL_FEATURES[1:]]
+        rows.append((f"c{i % 6}", date(2026, 1, 1) + timedelta(days=i), True, score, *noise, label))
+    columns = ["connector", "usage_date", "flagged", *triage.FULL_FEATURES, "label"]
+    model = triage.fit_triage(spark.createDataFrame(rows, columns))
+    assert model.stages[0].getInputCols() == list(triage.SCORE_ONLY)
