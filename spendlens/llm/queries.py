@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import language, packing, simhash
+from spendlens.llm import decontaminate, language, neighbours, packing, simhash, warc
+from spendlens.llm.storage import shared_folder, written
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +43,38 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     learned = language.train(docs.where(remainder != 2), F.col("doc_id"))
     found = language.identify(docs, learned)
     return found.select("doc_id", F.coalesce(fold("doc_id", 4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat 13-word runs of benchmark items, and whether it is contaminated."""
+    found = decontaminate.contamination(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), window=13
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, nearest=20).withColumn("rank", F.col("rank").cast("int"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives that store repeated payloads once, and list what they hold."""
+    folder = shared_folder(spark, "archives")
+    warc.write_archives(warc.resolve_revisits(_table(spark, data_dir, "pages"), least_bytes=1000), folder)
+    found = warc.archived_headers(written(warc.read_archives(spark, folder, payloads=False), "archive-headers"))
+    return found.select(
+        F.col("page_id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
