@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import decontaminate, language, neighbours, packing, simhash, warc
+from spendlens.llm import decontaminate, language, neighbours, packing, pii, quality, secret_scan, simhash, spans, warc
 from spendlens.llm.storage import shared_folder, written
 
 
@@ -78,3 +78,44 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def _count(column: str, name: str) -> Column:
+    return F.size(column).cast("long").alias(name)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds e-mail and IP addresses, card and phone numbers, and terms that reveal them."""
+    found = pii.find_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    base = ["email", "ip", "card", "phone"]
+    return found.select(
+        "doc_id",
+        *[_count(k, f"n_{k}") for k in base],
+        F.sha2(spans.by_kind(base), 256).alias("base_sha256"),
+        spans.by_kind([*base, "generalised", "removed"]).alias("spans"),
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds passwords and tokens, access keys, long hexadecimal values and other secrets."""
+    found = secret_scan.find_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    base = ["assign", "access", "hex"]
+    return found.select(
+        "doc_id",
+        *[_count(k, f"n_{k}") for k in base],
+        F.sha2(spans.by_place(base), 256).alias("base_sha256"),
+        spans.by_place([r.name for r in secret_scan.RULES]).alias("spans"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labelled ones; one fold of five is held out from learning."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").select("doc_id", "quality")
+    model = quality.train(docs.where(fold("doc_id", 5) != 0).join(labels, "doc_id"), F.col("doc_id"))
+    return quality.score(docs, model).select(
+        "doc_id",
+        F.coalesce(fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
