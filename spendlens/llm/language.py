@@ -10,13 +10,12 @@ off, and the language with the most genuine hits wins.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
@@ -126,22 +125,35 @@ def train(
     return LanguageFilter.build(known, slot_bits)
 
 
-def identify(docs: DataFrame, learned: LanguageFilter, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Predict the language of every whole text.
+def predictor(spark: SparkSession, learned: LanguageFilter) -> Callable[[str], Column]:
+    """A function of a text column that gives ``lang_pred`` and ``score`` as one struct."""
+    shared = spark.sparkContext.broadcast(learned)
 
-    Returns one row per input row: ``id_col``, ``lang_pred`` and ``score``, the
-    best language's part of its own and the runner-up's genuine hits (0 to 1).
-    A text that is null or has no letter is ``und`` with score 0; letters that
-    no language knows give the first language with score 0.
+    @F.pandas_udf("lang_pred string, score double")
+    def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for part in texts:
+            yield pd.DataFrame([shared.value.identify(t) for t in part], columns=["lang_pred", "score"])
+
+    return predict
+
+
+def identify(docs: DataFrame, learned: LanguageFilter, text_col: str = "text") -> DataFrame:
+    """Add the predicted language of every whole text.
+
+    New columns: ``lang_pred`` and ``score``, the best language's part of its own
+    and the runner-up's genuine hits (0 to 1).  A text that is null or has no
+    letter is ``und`` with score 0; letters that no language knows give the
+    first language with score 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(learned)
+    found = docs.withColumn("__found", predictor(docs.sparkSession, learned)(text_col))
+    return found.withColumns({"lang_pred": F.col("__found.lang_pred"), "score": F.col("__found.score")}).drop("__found")
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shared.value.identify(t.as_py()) for t in batch.column(1)]
-            columns = [batch.column(0), pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "lang_pred", "score"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    picked = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return picked.mapInArrow(run, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
+def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
+    """Leave out documents that are not clearly in any language that the labelled ones have.
+
+    Learns from ``docs`` itself.  Columns are unchanged.
+    """
+    found = docs.withColumn("__found", predictor(docs.sparkSession, train(docs, F.col("doc_id")))("text"))
+    clear = (F.col("__found.lang_pred") != UNDETERMINED) & (F.col("__found.score") >= least_score)
+    return found.where(clear).drop("__found")

@@ -13,9 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.llm.storage import written
+
 #: Words in a passage; a text's last passage may be shorter.
 PASSAGE_WORDS = 80
 _KINDS = np.full(256, 5, np.int64)
@@ -137,18 +139,23 @@ class AttentionModel:
         }
 
 
-def train(labelled: DataFrame, key: Column, text_col: str = "text", label_col: str = "quality", most_docs: int = 4000) -> AttentionModel:
-    """Fit the model on about ``most_docs`` labelled documents, picked by a hash of ``key``.
+def train(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", most_docs: int = 4000
+) -> AttentionModel:
+    """Fit the model on about ``most_docs`` labelled documents, picked by a hash of their id.
 
-    Rows without a label are left out.  Passages are encoded where the texts
-    lie; only their features are gathered, and each document's passages beyond
-    the first 2,000 are averaged into as many groups, so the sample is bounded.
+    Labels that are null, or whose id is null or unknown, are left out.
+    Passages are encoded where the texts lie; only their features are gathered,
+    and a document's passages beyond 2,000 are averaged into as many groups, so
+    the sample is bounded.
     """
-    usable = labelled.where(F.col(label_col).isNotNull())
-    total = usable.count()
-    share = min(1.0, most_docs / max(total, 1))
-    draw = F.pmod(F.xxhash64(key), F.lit(1 << 20)) / (1 << 20)
-    sample = usable.where(draw < share).select(F.xxhash64(key).alias("draw"), F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label"))
+    usable = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
+    share = min(1.0, most_docs / max(usable.count(), 1))
+    draw = F.xxhash64(id_col)
+    picked = usable.where(F.pmod(draw, F.lit(1 << 20)) < share * (1 << 20))
+    picked = written(picked.select(F.col(id_col).alias("id"), draw.alias("draw"), F.col(label_col).cast("double").alias("label")), "labelled-sample")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    sample = texts.join(picked, "id").select("draw", "text", "label")
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import decontaminate, language, neighbours, packing, pii, quality, secret_scan, simhash, spans, warc
+from spendlens.llm import decontaminate, html_text, language, neighbours, packing, pii, quality, secret_scan, simhash, spans, warc
 from spendlens.llm.storage import shared_folder, written
 
 
@@ -39,9 +39,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document; one fold of four is held out from learning."""
     docs = _table(spark, data_dir, "documents")
-    remainder = fold("doc_id", 4)
-    learned = language.train(docs.where(remainder != 2), F.col("doc_id"))
-    found = language.identify(docs, learned)
+    learned = language.train(docs.where(fold("doc_id", 4) != 2), F.col("doc_id"))
+    found = language.identify(docs.select("doc_id", "text"), learned)
     return found.select("doc_id", F.coalesce(fold("doc_id", 4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
 
 
@@ -112,10 +111,17 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, learned from the labelled ones; one fold of five is held out from learning."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     labels = _table(spark, data_dir, "labels").select("doc_id", "quality")
-    model = quality.train(docs.where(fold("doc_id", 5) != 0).join(labels, "doc_id"), F.col("doc_id"))
+    model = quality.train(docs, labels.where(fold("doc_id", 5) != 0))
     return quality.score(docs, model).select(
         "doc_id",
         F.coalesce(fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"),
         "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts, footers and other surroundings."""
+    pages = _table(spark, data_dir, "pages")
+    found = html_text.extract(pages.select("page_id", "url", "html"), html_text.train(pages))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
