@@ -21,8 +21,13 @@ from pyspark.sql import functions as F
 #: Id that ends every document.
 END_ID = 1
 #: Words whose ids a Python worker remembers at once.
-REMEMBERED_WORDS = 400_000
-_PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,;:!?|#$%&*]+)")
+REMEMBERED_WORDS = 1_200_000
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_WORD = re.compile(f"[{_LETTERS}]+")
+_MARKED_WORD = re.compile(f"([{_LETTERS}]+)([.,;:!?|#$%&*]+)")
+_SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+#: Byte-level vocabularies write bytes without a visible character as characters from 256 on.
+_BYTE_NAMES = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _SHOWN)}
 
 
 class WordIds(dict):
@@ -44,9 +49,10 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        if word.isascii() and word.isalpha():
-            ids = [t.id for t in self.model.tokenize(word.lower())]
-        elif parts := _PLAIN_WORD.fullmatch(word):
+        if _WORD.fullmatch(word):
+            named = word.lower().encode().decode("latin-1").translate(_BYTE_NAMES)
+            ids = [t.id for t in self.model.tokenize(named)]
+        elif parts := _MARKED_WORD.fullmatch(word):
             self[word] = found = self[parts[1]] + self[parts[2]]
             return found
         else:
