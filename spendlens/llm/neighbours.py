@@ -31,7 +31,7 @@ def hadamard(x: np.ndarray) -> np.ndarray:
     rows, width = x.shape
     step = 1
     while step < width:
-        halves = x.reshape(rows, -1, 2, step)
+        halves = x.reshape(rows, width // (2 * step), 2, step)
         x = np.stack([halves[:, :, 0] + halves[:, :, 1], halves[:, :, 0] - halves[:, :, 1]], axis=2).reshape(rows, width)
         step *= 2
     return x / math.sqrt(width)

@@ -105,6 +105,11 @@ class _Reader:
         self.needed = 0
 
     def feed(self, data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+        if not self.parts:
+            # Line ends that a payload closes with can be left over between records.
+            data = data.lstrip(b"\r\n")
+            if not data:
+                return
         self.parts.append(data)
         self.size += len(data)
         if self.size < self.needed:
@@ -116,7 +121,7 @@ class _Reader:
         self.needed = len(held) - len(rest) + length + len(END_OF_RECORD)
         if self.size >= self.needed:
             yield fields, rest[:length]
-            left = held[self.needed :]
+            left = held[self.needed :].lstrip(b"\r\n")
             self.parts, self.size, self.needed = [left] if left else [], len(left), 0
 
 
