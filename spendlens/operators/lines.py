@@ -55,13 +55,14 @@ def line_latest_version(lines: DataFrame, columns=LINE_COLUMNS) -> DataFrame:
     """The latest delivered version of every line id.
 
     The maximum of ``struct(exported_at, ...)`` per line id picks the latest
-    delivery and, among copies, a deterministic one; it is a partial
-    aggregate, so repeated deliveries collapse before the shuffle.  Only
+    delivery and, among copies, a deterministic one; it aggregates
+    after one shuffle and one sort: ids rarely repeat, so sorting all lines
+    before the shuffle as well would not shrink it.  Only
     ``columns`` travel through the shuffle, so a caller that needs a few
     columns does not move long text it will drop.
     """
     rest = [c for c in columns if c not in ("line_id", "exported_at")]
-    latest = lines.groupBy("line_id").agg(F.max(F.struct("exported_at", *rest)).alias("_v"))
+    latest = lines.repartition("line_id").groupBy("line_id").agg(F.max(F.struct("exported_at", *rest)).alias("_v"))
     return latest.select(*[F.col("line_id") if c == "line_id" else F.col(f"_v.{c}").alias(c) for c in columns])
 
 

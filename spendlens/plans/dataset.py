@@ -9,6 +9,7 @@ one-row validation check of :func:`billing_ingest`.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,14 +39,15 @@ def daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily model written once to the reliable checkpoint folder.
+    """The daily model written once as a table in the shared output folder.
 
     For queries that read the daily table more than once (a trailing-period
     anchor and the rows it filters, several KPI figures): the billing lines are
     scanned and aggregated once, and every use reads the small daily table.
     """
-    checkpoint_dir(spark)
-    return daily(spark, data_dir).checkpoint(eager=True)
+    out = f"{checkpoint_dir(spark).rstrip('/')}/shared-daily-{uuid.uuid4().hex}"
+    sinks.write_table(daily(spark, data_dir), out)
+    return sinks.read_written_table(spark, out)
 
 
 def scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +80,8 @@ def lineitem_billing_view(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- daily model ---------------------------------------------------------------
 
 def daily_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.ordered_daily(daily(spark, data_dir))
+    """Writes the daily table ordered by date and connector and returns it as read back."""
+    return model.ordered_daily(_published(model.ordered_daily(daily(spark, data_dir)), "daily_cost_model", data_dir))
 
 
 def unit_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,16 +207,22 @@ def identified_excess(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the summary as one JSON object and returns it as read back."""
     d = shared_daily(spark, data_dir)
-    return reporting.kpi_summary(d, anomaly.anomaly_scoring(d))
+    summary = reporting.kpi_summary(d, anomaly.anomaly_scoring(d))
+    out = _output_dir(spark, "kpi_summary", None, data_dir)
+    sinks.write_json_object(summary, out)
+    return sinks.read_json_object(spark, out, summary.schema)
 
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reporting.kpi_cards(kpi_summary(spark, data_dir))
+    """Writes the card table for the dashboard and returns it as read back."""
+    return _published(reporting.kpi_cards(kpi_summary(spark, data_dir)).coalesce(1), "kpi_cards", data_dir)
 
 
 def cost_trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reporting.cost_trend_series(daily(spark, data_dir))
+    """Writes the trend table for the dashboard and returns it as read back."""
+    return _published(reporting.cost_trend_series(daily(spark, data_dir)).coalesce(1), "cost_trend_series", data_dir)
 
 
 def trend_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +230,8 @@ def trend_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reporting.review_queue(scored(spark, data_dir))
+    """Writes the review queue for the dashboard and returns it as read back."""
+    return _published(reporting.review_queue(scored(spark, data_dir)).coalesce(1), "review_queue", data_dir)
 
 
 def connector_cost_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,7 +294,8 @@ def line_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_cost_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lines.daily_cost_current(billing_lines(spark, data_dir))
+    """Writes the current daily table and returns it as read back."""
+    return _published(lines.daily_cost_current(billing_lines(spark, data_dir)), "daily_cost_current", data_dir)
 
 
 def cost_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,6 +374,14 @@ def _output_dir(spark: SparkSession, name: str, output_dir: str | None, data_dir
     return f"{checkpoint_dir(spark).rstrip('/')}/outputs/{name}/{tag}"
 
 
+def _published(table: DataFrame, name: str, data_dir: str) -> DataFrame:
+    """Write a result table, replacing its last version, and read it back."""
+    spark = table.sparkSession
+    out = _output_dir(spark, name, None, data_dir)
+    sinks.write_table(table, out)
+    return sinks.read_written_table(spark, out)
+
+
 def sql_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql_model.run_sql_model(typed_billing(spark, data_dir))
 

@@ -62,6 +62,7 @@ BILLING_LINE_COLUMNS = (
 MISSING_COLUMNS_PREFIX = "Missing required columns: "
 EMPTY_INPUT_MESSAGE = "Input data is empty"
 NEGATIVE_COST_MESSAGE = "Costs must be non-negative"
+INFINITE_COST_MESSAGE = "Costs must be finite"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -105,6 +106,10 @@ def _typed(df: DataFrame, name: str, dtype: T.DataType) -> Column:
         return nan_to_null(cast)
     if source == dtype:
         return col
+    if isinstance(dtype, T.LongType):
+        # A whole number may be written as 10.0, as exports with blanks do.
+        number = col.try_cast("decimal(38,6)")
+        return F.coalesce(col.try_cast(dtype), F.when(number == F.floor(number), number.try_cast(dtype)))
     return col.try_cast(dtype)
 
 
@@ -132,9 +137,12 @@ def require_valid(typed: DataFrame) -> None:
     row = typed.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("total_cost_usd") < 0).alias("negative"),
+        F.count_if(F.col("total_cost_usd") == float("inf")).alias("infinite"),
     ).first()
     if row["n"] == 0:
         raise ValueError(EMPTY_INPUT_MESSAGE)
+    if row["infinite"] > 0:
+        raise ValueError(INFINITE_COST_MESSAGE)
     if row["negative"] > 0:
         raise ValueError(NEGATIVE_COST_MESSAGE)
 

@@ -8,11 +8,25 @@ wrote, which also cuts the lineage of long plans.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Text is kept as it is: outer spaces stay, and NULL differs from the empty string.
+EXACT_TEXT = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
+}
+
+
+def nothing_stored(error: AnalysisException) -> bool:
+    """Whether a read failed because its folder does not exist, and for no other reason."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Parquet, replacing what was there."""
     df.write.mode("overwrite").parquet(path)
@@ -31,14 +45,14 @@ def write_csv(df: DataFrame, path: str) -> None:
         df.write.mode("overwrite")
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
-        .option("emptyValue", "")
+        .options(**EXACT_TEXT)
         .csv(path)
     )
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headered text back and type its columns by name."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("inferSchema", False).options(**EXACT_TEXT).csv(path)
     cols = []
     for field in schema.fields:
         if field.name in raw.columns:
