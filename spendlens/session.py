@@ -39,7 +39,7 @@ def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int =
     below the threshold.
     """
     by_size = -(-input_bytes // target_partition_bytes)
-    partitions = max(3 * total_cores, min(by_size, 200_000))
+    partitions = max(3 * total_cores, by_size)
     return {
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
