@@ -18,6 +18,7 @@ from spendlens.functions.rounding import cents, from_cents, money_label, r2, sco
 from spendlens.operators.anomaly import SCORED_FRAME_SQL
 from spendlens.operators.forecast import SPEND_FORECAST_SQL, platform_daily_cost, spend_forecast
 from spendlens.operators.model import DAILY_COLUMNS, DAILY_COST_MODEL_SQL, DAILY_KEYS
+from spendlens.session import checkpoint_dir
 
 PERIOD_DAYS = 30
 TREND_DATES = 90
@@ -69,6 +70,35 @@ def trailing_30_day_spend(daily: DataFrame, period_days: int = PERIOD_DAYS) -> D
     return period.select("*", spend.scalar().alias("last_30_day_cost_usd"))
 
 
+def _with_spend_ranks(totals: DataFrame, name: str) -> DataFrame:
+    """Add ``spend_rank``, ``share`` and ``cumulative_share`` to one row per ``name``.
+
+    Rows are ordered by total descending, then name.  They are split into ranges
+    of that order and stored, so each range is ranked on its own and continues
+    from the counts and sums of the ranges before it; only those are brought
+    together, one row for each range.
+    """
+    order = [F.col("total_cost_usd").desc(), F.col(name).asc_nulls_last()]
+    checkpoint_dir(totals.sparkSession)
+    placed = totals.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"), F.sum(cents("total_cost_usd")).alias("_spent"))
+    ranges = ranges.select(
+        "_range",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
+        F.coalesce(F.sum("_spent").over(before), F.lit(0)).alias("_spent_before"),
+        F.nullif(F.sum("_spent").over(Window.partitionBy()), F.lit(0)).alias("_all"),
+    )
+    own = Window.partitionBy("_range").orderBy(*order)
+    running = F.sum(cents("total_cost_usd")).over(own.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return placed.join(ranges, "_range").select(
+        *totals.columns,
+        (F.col("_n_before") + F.row_number().over(own)).cast("int").alias("spend_rank"),
+        F.try_divide(cents("total_cost_usd"), "_all").alias("share"),
+        F.try_divide(F.col("_spent_before") + running, "_all").alias("cumulative_share"),
+    )
+
+
 def owner_spend(daily: DataFrame, period_days: int = PERIOD_DAYS) -> DataFrame:
     """Trailing-period spend per owner, largest first, with rank and share."""
     per_owner = (
@@ -77,15 +107,7 @@ def owner_spend(daily: DataFrame, period_days: int = PERIOD_DAYS) -> DataFrame:
         .groupBy("owner")
         .agg(_cent_sum("total_cost_usd").alias("total_cost_usd"))
     )
-    ranked = Window.orderBy(F.col("total_cost_usd").desc(), F.col("owner").asc())
-    everything = Window.partitionBy()
-    grand = F.sum("total_cost_usd").over(everything)
-    return per_owner.select(
-        "owner",
-        "total_cost_usd",
-        F.row_number().over(ranked).cast("int").alias("spend_rank"),
-        F.try_divide(F.col("total_cost_usd"), F.nullif(grand, F.lit(0.0))).alias("share"),
-    )
+    return _with_spend_ranks(per_owner, "owner").select("owner", "total_cost_usd", "spend_rank", "share")
 
 
 def _top_owner(daily: DataFrame, period_days: int) -> DataFrame:
@@ -236,19 +258,8 @@ def connector_cost_share(daily: DataFrame, period_days: int = PERIOD_DAYS) -> Da
     per_connector = recent_period_rows(daily, period_days).groupBy("connector").agg(
         _cent_sum("total_cost_usd").alias("total_cost_usd")
     )
-    everything = Window.partitionBy()
-    ranked = Window.orderBy(F.col("total_cost_usd").desc(), F.col("connector").asc_nulls_last())
-    shared = per_connector.select(
-        "connector",
-        "total_cost_usd",
-        F.try_divide(F.col("total_cost_usd"), F.nullif(F.sum("total_cost_usd").over(everything), F.lit(0.0))).alias(
-            "share"
-        ),
-        F.row_number().over(ranked).cast("int").alias("spend_rank"),
-    )
-    running = Window.orderBy("spend_rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return shared.select(
-        "connector", "total_cost_usd", "share", "spend_rank", F.sum("share").over(running).alias("cumulative_share")
+    return _with_spend_ranks(per_connector, "connector").select(
+        "connector", "total_cost_usd", "share", "spend_rank", "cumulative_share"
     )
 
 
