@@ -113,16 +113,17 @@ def _typed(df: DataFrame, name: str, dtype: T.DataType) -> Column:
     return col.try_cast(dtype)
 
 
-def type_billing(raw: DataFrame) -> DataFrame:
+def type_billing(raw: DataFrame, *also: str) -> DataFrame:
     """Bind the model columns by name and type them.
 
     ``usage_date`` becomes a date only for exact ``YYYY-MM-DD`` text naming a
     real day, NaN costs become NULL, text is kept exactly.  Absent columns
-    stay absent so later steps can name them; other columns are dropped.
+    stay absent so later steps can name them; other columns are dropped,
+    except those named in ``also``, which come first and unchanged.
     """
     present = set(raw.columns)
     cols = [_typed(raw, name, dtype).alias(name) for name, dtype in MODEL_COLUMNS if name in present]
-    return raw.select(*cols)
+    return raw.select(*also, *cols)
 
 
 def require_valid(typed: DataFrame) -> None:

@@ -23,8 +23,8 @@ EXACT_TEXT = {
 
 
 def nothing_stored(error: AnalysisException) -> bool:
-    """Whether a read failed because its folder does not exist, and for no other reason."""
-    return error.getCondition() == "PATH_NOT_FOUND"
+    """Whether a read failed because its folder does not exist or holds no files, and for no other reason."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def write_table(df: DataFrame, path: str) -> None:

@@ -74,7 +74,7 @@ def test_incremental_load_survives_a_crash_and_reruns(spark, sf_small):
     batches = read_table(spark, sf_small, "export_batches")
     store = tempfile.mkdtemp()
     incremental.incremental_daily_append(spark, lines, batches, store, max_exports=2)
-    pending = incremental.next_export(spark, batches, store)
+    pending = incremental.pending_exports(spark, batches, store, most=1).first()
     # a crash after the partial sums were written but before the export was recorded
     incremental.daily_partials(lines.where(F.col("export_id") == pending[0])).write.mode("overwrite").parquet(
         f"{store}/partials/export_id={pending[0]}")
