@@ -21,8 +21,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.tuning import CrossValidator
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlens.session import checkpoint_dir
@@ -95,40 +95,37 @@ def _pipeline(features=FULL_FEATURES):
     return Pipeline(stages=[assembler, scaler, model]), assembler, model
 
 
-def _has_both_classes(labelled: DataFrame, minimum: int = 2) -> bool:
-    counts = labelled.groupBy("label").count().collect()
-    return len(counts) == 2 and min(r["count"] for r in counts) >= minimum
+def prior_days(spark: SparkSession) -> DataFrame:
+    """Six made-up labelled days that hold before any verdict: high scores are waste, low ones are not.
+
+    They let the same fit run on any number of verdicts, none or one kind included.
+    """
+    neutral = {"cost_ratio": 1.0, "catalog_ratio": 1.0}
+    score = F.col("id") * 2.0
+    return spark.range(6).select(
+        *[(score if c == "score" else F.lit(neutral.get(c, 0.0))).alias(c) for c in FULL_FEATURES],
+        (score > 4.0).cast("double").alias("label"),
+    )
 
 
 def fit_triage(labelled: DataFrame, folds: int = FOLDS, seed: int = SEED):
-    """Cross-validated choice of feature set and regularisation; None without both classes."""
-    if not _has_both_classes(labelled, minimum=folds):
-        return None
+    """Cross-validated choice of feature set and regularisation; None if the score alone ranks best."""
     pipeline, assembler, model = _pipeline()
-    grid = (
-        ParamGridBuilder()
-        .addGrid(assembler.inputCols, [list(FULL_FEATURES), list(SCORE_ONLY)])
-        .addGrid(model.regParam, [0.01, 0.1, 1.0])
-        .build()
-    )
+    full = [{assembler.inputCols: list(FULL_FEATURES), model.regParam: r} for r in (0.01, 0.1, 1.0)]
+    grid = [*full, {assembler.inputCols: list(SCORE_ONLY), model.regParam: 0.1}]
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                               metricName="areaUnderROC")
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,
                         seed=seed, parallelism=4)
-    fitted = cv.fit(labelled)
-    penalised = [
-        metric - (FULL_MARGIN if len(params[assembler.inputCols]) > len(SCORE_ONLY) else 0.0)
-        for params, metric in zip(grid, fitted.avgMetrics)
-    ]
-    chosen = max(range(len(grid)), key=lambda i: (penalised[i], -i))
-    if fitted.avgMetrics[chosen] == max(fitted.avgMetrics):
-        return fitted.bestModel
-    return pipeline.fit(labelled, grid[chosen])
+    rows = labelled.select(*FULL_FEATURES, "label").unionByName(prior_days(labelled.sparkSession))
+    fitted = cv.fit(rows)
+    *with_all, score_alone = fitted.avgMetrics
+    return fitted.bestModel if max(with_all) >= score_alone + FULL_MARGIN else None
 
 
 def score_days(model, features: DataFrame) -> DataFrame:
-    """``p_waste`` for feature rows: the model's probability, or a logistic of the
-    robust score when there was nothing to learn from."""
+    """``p_waste`` for feature rows: the model's probability, or a fixed logistic
+    curve of the robust score where the score alone ranks best."""
     if model is None:
         return features.withColumn("p_waste", F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.col("score") - F.lit(4.0)))))
     scored = model.transform(features)

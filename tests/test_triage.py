@@ -45,4 +45,15 @@ def test_noise_features_do_not_replace_the_score(spark):
         rows.append((f"c{i % 6}", date(2026, 1, 1) + timedelta(days=i), True, score, *noise, label))
     columns = ["connector", "usage_date", "flagged", *triage.FULL_FEATURES, "label"]
     model = triage.fit_triage(spark.createDataFrame(rows, columns))
-    assert model.stages[0].getInputCols() == list(triage.SCORE_ONLY)
+    assert model is None  # the score alone ranks
+
+
+def test_any_number_of_verdicts_is_enough_to_fit(spark):
+    # Made-up flagged days with no verdict, one verdict, and verdicts of one kind.
+    values = [0.0] * (len(triage.FULL_FEATURES) - 1)
+    days = [("c", date(2026, 1, 1) + timedelta(days=i), True, 4.0 + i, *values, 1.0) for i in range(3)]
+    columns = "connector string, usage_date date, flagged boolean, " + ", ".join(f"{c} double" for c in (*triage.FULL_FEATURES, "label"))
+    for labelled in ([], days[:1], days):
+        model = triage.fit_triage(spark.createDataFrame(labelled, columns))
+        scored = triage.score_days(model, spark.createDataFrame(days, columns).drop("label")).collect()
+        assert len(scored) == 3 and all(0.0 <= r["p_waste"] <= 1.0 for r in scored)
