@@ -139,12 +139,10 @@ def bad_row_quarantine(lines: DataFrame) -> DataFrame:
     )
 
 
-def split_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid lines (all columns) and quarantined lines with their reason."""
+def with_verdict(lines: DataFrame) -> DataFrame:
+    """Lines (all columns) with ``is_valid`` and the ``reason`` of those that are not."""
     tagged = lines.withColumn("reason", quarantine_reason(lines))
-    valid = tagged.where(F.col("reason").isNull()).drop("reason")
-    bad = tagged.where(F.col("reason").isNotNull())
-    return valid, bad
+    return tagged.withColumn("is_valid", F.col("reason").isNull())
 
 
 def export_reconciliation(lines: DataFrame, batches: DataFrame) -> DataFrame:

@@ -402,18 +402,13 @@ def anomaly_export(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def bad_row_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Writes valid and quarantined lines to two tables and returns every line's verdict
-    as read back from them."""
+    """Writes valid and quarantined lines to two folders in one pass and returns every
+    line's verdict as read back from them (``is_valid=true`` and ``is_valid=false``)."""
     out = _output_dir(spark, "bad_row_quarantine", output_dir, data_dir).rstrip("/")
-    valid, bad = lines.split_quarantine(billing_lines(spark, data_dir))
-    sinks.write_table(valid, f"{out}/valid")
-    sinks.write_table(bad, f"{out}/quarantine")
-    kept = sinks.read_written_table(spark, f"{out}/valid")
-    held = sinks.read_written_table(spark, f"{out}/quarantine")
-    cols = ["line_id", "exported_at", "usage_date", "connector", "total_cost_usd"]
-    return kept.select(*cols, F.lit(True).alias("is_valid"), F.lit(None).cast("string").alias("reason")).unionByName(
-        held.select(*cols, F.lit(False).alias("is_valid"), "reason")
-    )
+    checked = lines.with_verdict(billing_lines(spark, data_dir))
+    checked.write.mode("overwrite").partitionBy("is_valid").parquet(f"{out}/lines")
+    stored = spark.read.schema(checked.schema).parquet(f"{out}/lines")
+    return stored.select("line_id", "exported_at", "usage_date", "connector", "total_cost_usd", "is_valid", "reason")
 
 
 def backfill_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -428,7 +423,7 @@ def rescore_after_backfill(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def incremental_daily_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load every listed export, one at a time, into a stored daily table."""
+    """Load every listed export, each exactly once, into a stored daily table."""
     out = _output_dir(spark, "incremental_daily_append", output_dir, data_dir)
     return incremental.incremental_daily_append(
         spark, billing_lines(spark, data_dir), read_table(spark, data_dir, "export_batches"), out
