@@ -70,7 +70,7 @@ def team_rollup(owner_totals: DataFrame, teams: DataFrame) -> DataFrame:
     descendant_cost = (
         pairs.join(direct, "team", "left")
         .groupBy(F.col("ancestor").alias("team"))
-        .agg(F.sum(F.coalesce(F.col("direct_cost_usd"), F.lit(0.0))).alias("_rollup"))
+        .agg(from_cents(F.coalesce(F.sum(cents("direct_cost_usd")), F.lit(0))).alias("_rollup"))
     )
     on_cycle = cycles.select("team", F.lit(True).alias("_cycle"))
     team_rows = (
