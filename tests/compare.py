@@ -68,8 +68,8 @@ def _rows(frame: pd.DataFrame, columns) -> list[tuple]:
 
 
 def assert_same(spark_df, sql: str, data_dir: str, tol: float = 0.011, ordered: bool = False,
-                max_mismatch: int = 0) -> int:
-    """Rows of ``spark_df`` equal the SQL's rows, floats within ``tol``."""
+                within_a_cent: tuple[str, ...] = ()) -> int:
+    """Rows of ``spark_df`` equal the SQL's rows, floats within ``tol`` (columns ``within_a_cent``: 0.01)."""
     left = spark_df.toPandas()
     right = duckdb_frame(sql, data_dir)
     assert list(left.columns) == list(right.columns), (list(left.columns), list(right.columns))
@@ -83,16 +83,17 @@ def assert_same(spark_df, sql: str, data_dir: str, tol: float = 0.011, ordered:
     bad = 0
     first = None
     for a, b in zip(lrows, rrows):
-        for x, y in zip(a, b):
+        for column, x, y in zip(cols, a, b):
+            allowed = max(tol, 0.0101) if column in within_a_cent else tol
             if x is None or y is None:
                 ok = x is None and y is None
             elif isinstance(x, float) or isinstance(y, float):
-                ok = abs(float(x) - float(y)) <= tol * max(1.0, abs(float(y)) * 1e-9 * 0 + 1.0)
+                ok = abs(float(x) - float(y)) <= allowed
             else:
                 ok = x == y
             if not ok:
                 bad += 1
                 first = first or (a, b)
                 break
-    assert bad <= max_mismatch, f"{bad} rows differ; first: {first}"
+    assert not bad, f"{bad} rows differ; first: {first}"
     return len(lrows)

@@ -67,5 +67,4 @@ def test_query_matches_sql(spark, data_root, folder, name, fn, sql):
     tol = 0.0101 if name in LOOSE else 0.0001
     ordered = name == "anomaly_export"
     # Unit costs may differ by a cent at a half-cent near-tie.
-    slack = 2 if name in {"daily_cost_model", "unit_cost", "daily_cost_current", "sql_model_run"} else 0
-    assert_same(fn(spark, data_dir), sql, data_dir, tol=tol, ordered=ordered, max_mismatch=slack)
+    assert_same(fn(spark, data_dir), sql, data_dir, tol=tol, ordered=ordered, within_a_cent=("cost_per_million_rows_usd",))
