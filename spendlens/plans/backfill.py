@@ -11,8 +11,10 @@ only from the lines that can land in them:
 3. the latest version of each candidate id (a shuffle of candidates only);
 4. the daily model of those versions, restricted to touched keys.
 
-Untouched rows of ``S`` are copied unchanged; touched keys left without lines
-disappear.  Re-applying the same batch gives the same table.  Keys compare
+The stored table is never rewritten.  The touched keys go to a table of changes
+beside it, with their new values or a mark that no lines are left; the merged
+table is the stored rows without the touched keys, and the changes that still
+have lines.  Re-applying the same batch gives the same table.  Keys compare
 NULL-safely.  Rescoring after the merge is limited to the connectors whose
 series contain a touched key, since series never interact.
 """
@@ -75,32 +77,48 @@ def recompute_touched(history: DataFrame, batch: DataFrame, keys: DataFrame) ->
     return _semi(daily_cost_model(type_billing(current)), keys)
 
 
-def merge_backfill(stored: DataFrame, history: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored table with the batch merged in, and whether each row changed."""
-    keys = touched_keys(history, batch)
-    fresh = recompute_touched(history, batch, keys)
-    kept = _semi(stored.select(*DAILY_COLUMNS), keys, "left_anti").withColumn("changed", F.lit(False))
+def backfill_changes(stored: DataFrame, history: DataFrame, batch: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row per touched key: its new values, whether it lost all its lines (``deleted``) and whether it ``changed``."""
+    fresh = _prefixed(recompute_touched(history, batch, keys), "_f_", DAILY_COLUMNS)
     before = _prefixed(stored, "_s_", DAILY_COLUMNS)
-    compared = fresh.join(before, _keys_match(fresh, "_s_"), "left")
-    differs = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col("_s_" + c)) for c in VALUE_COLUMNS])
-    is_new = F.col("_s_usage_date").isNull()
-    updated = compared.select(*DAILY_COLUMNS, (is_new | differs).alias("changed"))
-    return kept.unionByName(updated)
+    compared = keys.join(fresh, _keys_match(keys, "_f_"), "left").join(before, _keys_match(keys, "_s_"), "left")
+    differs = reduce(lambda a, b: a | b, [~F.col("_f_" + c).eqNullSafe(F.col("_s_" + c)) for c in DAILY_COLUMNS])
+    return compared.select(
+        *[keys[k] for k in DAILY_KEYS],
+        *[F.col("_f_" + c).alias(c) for c in VALUE_COLUMNS],
+        F.col("_f_usage_date").isNull().alias("deleted"),
+        differs.alias("changed"),
+    )
+
+
+def merged_table(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored table with the changes applied, and whether each row changed."""
+    kept = _semi(stored.select(*DAILY_COLUMNS), changes, "left_anti").withColumn("changed", F.lit(False))
+    return kept.unionByName(changes.where(~F.col("deleted")).drop("deleted"))
 
 
 def backfill_merge(spark: SparkSession, lines: DataFrame, store_dir: str,
                    cutoff: datetime = BACKFILL_CUTOFF) -> DataFrame:
-    """Write the stored table as of ``cutoff``, merge the later deliveries, write the result.
+    """Write the stored table as of ``cutoff``, then the changes that later deliveries make to it.
 
-    Returns the merged table as written (with ``changed``).
+    Returns the merged table (with ``changed``).
     """
     root = store_dir.rstrip("/")
+    sinks.write_table(daily_cost_current(lines.where(exported_before(cutoff))), f"{root}/stored")
+    return apply_backfill(spark, lines, root, cutoff)
+
+
+def apply_backfill(spark: SparkSession, lines: DataFrame, store_dir: str,
+                   cutoff: datetime = BACKFILL_CUTOFF) -> DataFrame:
+    """Write the changes beside the table stored in ``store_dir`` and return the merged table."""
+    root = store_dir.rstrip("/")
     history = lines.where(exported_before(cutoff))
     batch = lines.where(~exported_before(cutoff))
-    sinks.write_table(daily_cost_current(history), f"{root}/stored")
     stored = sinks.read_written_table(spark, f"{root}/stored")
-    sinks.write_table(merge_backfill(stored, history, batch), f"{root}/merged")
-    return sinks.read_written_table(spark, f"{root}/merged")
+    sinks.write_table(touched_keys(history, batch), f"{root}/touched")
+    keys = sinks.read_written_table(spark, f"{root}/touched")
+    sinks.write_table(backfill_changes(stored, history, batch, keys), f"{root}/changes")
+    return merged_table(stored, sinks.read_written_table(spark, f"{root}/changes"))
 
 
 def rescore_changes(stored: DataFrame, merged: DataFrame, keys: DataFrame) -> DataFrame:
@@ -133,7 +151,7 @@ def rescore_after_backfill(spark: SparkSession, lines: DataFrame, store_dir: str
     """Merge the batch as :func:`backfill_merge` does and report the score changes."""
     merged = backfill_merge(spark, lines, store_dir, cutoff)
     stored = sinks.read_written_table(spark, f"{store_dir.rstrip('/')}/stored")
-    keys = touched_keys(lines.where(exported_before(cutoff)), lines.where(~exported_before(cutoff)))
+    keys = sinks.read_written_table(spark, f"{store_dir.rstrip('/')}/touched")
     return rescore_changes(stored, merged.drop("changed"), keys)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import tempfile
@@ -13,6 +14,7 @@ from spendlens.operators import reporting
 from spendlens.operators.lines import exported_before
 from spendlens.plans import backfill, dataset, incremental, job, sql_model
 from spendlens.sources.billing import read_table, type_billing
+from spendlens.streaming.daily_cost import BILLING_LINE_SCHEMA
 
 
 def _digest(folder: str) -> str:
@@ -89,17 +91,34 @@ def test_incremental_load_survives_a_crash_and_reruns(spark, sf_small):
 def test_backfill_is_idempotent_and_touches_only_its_keys(spark, sf_small):
     lines = read_table(spark, sf_small, "billing_lines")
     out = tempfile.mkdtemp()
-    merged = backfill.backfill_merge(spark, lines, out)
-    stored = spark.read.parquet(f"{out}/stored")
-    history = lines.where(exported_before(backfill.BACKFILL_CUTOFF))
-    batch = lines.where(~exported_before(backfill.BACKFILL_CUTOFF))
-    again = backfill.merge_backfill(merged.drop("changed"), history, batch)
-    assert again.where("changed").count() == 0
+    merged = backfill.backfill_merge(spark, lines, out).cache()
+    stored = _digest(f"{out}/stored")
     keys = ["usage_date", "connector", "owner", "environment"]
+    changes = spark.read.parquet(f"{out}/changes")
+    touched = backfill.touched_keys(lines.where(exported_before(backfill.BACKFILL_CUTOFF)),
+                                    lines.where(~exported_before(backfill.BACKFILL_CUTOFF)))
+    assert 0 < changes.count() == touched.count() < merged.count()
+    again = backfill.apply_backfill(spark, lines, out)
+    assert again.orderBy(*keys).collect() == merged.orderBy(*keys).collect()
+    assert _digest(f"{out}/stored") == stored
+    # the batch once more, on the table that already holds it
     cols = [c for c in merged.columns if c != "changed"]
-    assert again.select(*cols).orderBy(*keys).collect() == merged.select(*cols).orderBy(*keys).collect()
-    untouched = merged.where(~F.col("changed")).select(*cols)
-    assert untouched.exceptAll(stored.select(*cols)).count() == 0
+    second = tempfile.mkdtemp()
+    merged.select(*cols).write.parquet(f"{second}/stored")
+    twice = backfill.apply_backfill(spark, lines, second)
+    assert twice.where("changed").count() == 0
+    assert twice.select(*cols).orderBy(*keys).collect() == merged.select(*cols).orderBy(*keys).collect()
+
+
+def test_backfill_deletes_keys_left_without_lines(spark):
+    # Made-up lines: line 1 moves to another owner after the cutoff, line 2 stays.
+    def line(number, owner, day):
+        return (number, "2026-06-01", "c1", owner, "production", 10, 1.0, 1.0, 2.0, "sku", "res", day,
+                dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=day))
+
+    lines = spark.createDataFrame([line(1, "old", 1), line(2, "same", 1), line(1, "new", 40)], BILLING_LINE_SCHEMA)
+    merged = backfill.backfill_merge(spark, lines, tempfile.mkdtemp())
+    assert {(r["owner"], r["changed"]) for r in merged.collect()} == {("same", False), ("new", True)}
 
 
 def test_dashboard_labels(spark):
