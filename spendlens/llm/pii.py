@@ -115,9 +115,10 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     New columns: ``email``, ``ip``, ``card``, ``phone``, ``generalised`` and
     ``removed``, each a list of ``start``, ``end`` and ``found``, and ``body``,
-    the text with null as empty.  Existing columns must not have these names.
+    the text with null as empty.  They replace existing columns of these names.
     """
     _, texts = disclosing_terms(docs, text_col)
+    docs = docs.drop(*{"generalised", "removed", "text_key", "pattern"} - {text_col})
     found = with_personal_data(docs, text_col).withColumn("text_key", F.xxhash64("body"))
     found = found.join(texts, "text_key", "left").drop("text_key")
     for kind in ("generalised", "removed"):

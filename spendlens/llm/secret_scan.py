@@ -115,10 +115,12 @@ def _verified(rule: Rule, body: Column, due: Column) -> Column:
 def find_secrets(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Add to every document a column of spans (``start``, ``end``, ``found``) for each rule.
 
-    Null texts count as empty.  Equal texts share their postings.  Existing
-    columns must not be named like a rule, ``body``, ``text_key`` or ``rules``.
+    Null texts count as empty.  Equal texts share their postings.  ``body`` is
+    the text with null as empty.  Existing columns named like a new one are
+    replaced, and those named ``text_key`` or ``rules`` are left out.
     """
     queries = {r.name: q for r in rules if (q := trigram_query(r.pattern))}
+    docs = docs.drop(*{"text_key", "rules"} - {text_col})
     keyed = docs.withColumn("body", F.coalesce(F.col(text_col), F.lit(""))).withColumn("text_key", F.xxhash64("body"))
     index = build_index(keyed, sorted({t for q in queries.values() for part in q for t in part}))
     found = keyed.join(candidates(index, queries), "text_key", "left")

@@ -186,9 +186,9 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: in
     null id is kept only where the whole group has none.  Columns are unchanged.
     """
     groups = near_duplicate_groups(docs, shingle_words=shingle_words, max_bits=max_bits)
-    identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key"))
+    identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("__kept_id"), F.col("text_key").alias("__kept_key"))
     kept = written(groups.groupBy("component_key").agg(F.min(identity).alias("kept")).select("kept.*"), "kept")
-    same = F.col("__id").eqNullSafe(F.col("kept_id")) & (F.col("__key") == F.col("kept_key"))
+    same = F.col("__id").eqNullSafe(F.col("__kept_id")) & (F.col("__key") == F.col("__kept_key"))
     return (
         docs.withColumns({"__id": F.col("doc_id"), "__key": F.xxhash64("text")})
         .join(kept, same, "left_semi")

@@ -190,3 +190,18 @@ def test_empty_tables(spark, docs):
     assert language.keep_identified(none).count() == 0
     assert pii.sanitise(none).count() == 0
     assert secret_scan.find_secrets(none).count() == 0
+
+
+def test_extra_columns_may_have_any_name(spark, docs):
+    names = ["kept_id", "kept_key", "id", "low", "body", "text_key", "rules", "hex", "email", "removed", "score", "items", "place", "doc"]
+    wide = docs.withColumns({n: F.lit("own") for n in names})
+    tests = docs.select(F.col("doc_id").alias("item_id"), "text").where("item_id = 9")
+    for kept in (
+        simhash.keep_one_of_each_group(wide),
+        decontaminate.drop_contaminated(wide, tests),
+        pii.sanitise(wide),
+        language.keep_identified(wide),
+    ):
+        assert kept.columns == wide.columns
+        assert kept.count() == kept.where(" and ".join(f"`{n}` = 'own'" for n in names)).count() > 0
+    assert pii.find_personal_data(wide).count() == secret_scan.find_secrets(wide).count() == docs.count()
