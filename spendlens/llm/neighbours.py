@@ -3,13 +3,15 @@
 Each table rotates the vectors pseudo-randomly (three rounds of random signs
 and a fast Hadamard transform) and assigns them to the nearest signed axis.
 A query visits, in every table, the axes nearest to it; all vectors found there
-are compared with it exactly.  Vectors of unequal length get one more
-coordinate that makes their lengths equal, so the largest inner product is
-also the smallest angle.
+are compared with it exactly.  How many tables and axes that takes is measured:
+some queries are first compared with every vector, which shows how far from
+them their true neighbours lie.  Where hashing saves nothing, all queries are
+compared with all vectors.
 """
 
 from __future__ import annotations
 
+import bisect
 import math
 from collections.abc import Iterable, Iterator
 
@@ -20,7 +22,17 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.storage import written
 
-TABLES = 8
+#: Most tables that are tried.
+TABLES = 16
+#: Queries whose true neighbours are looked up to choose tables and axes.
+SAMPLE = 256
+#: Up to so many pairs of a query and a vector, comparing them all takes less than choosing.
+FEW_PAIRS = 10**9
+#: Storing and sending a vector takes as long as so many comparisons.
+COPY = 500
+#: Bucket of the vectors that every query is compared with, and the least number of its blocks.
+COMMON = -1
+COMMON_BLOCKS = 32
 #: Most vectors and queries compared in one group; larger buckets are split.
 BLOCK = 16_384
 QUERY_BLOCK = 4_096
@@ -47,15 +59,33 @@ def axis_scores(x: np.ndarray, tables: int, seed: int) -> Iterator[np.ndarray]:
         yield np.concatenate([turned, -turned], axis=1)
 
 
-def probes_for(rows: int, nearest: int, axes: int) -> int:
-    """Axes that a query visits in each table.
+def neighbour_ranks(queries: np.ndarray, neighbours: np.ndarray, of_query: np.ndarray, tables: int, seed: int) -> np.ndarray:
+    """For every neighbour and table, how many axes its query visits before the neighbour's own."""
+    ranks = []
+    for near, own in zip(axis_scores(queries, tables, seed), axis_scores(neighbours, tables, seed), strict=True):
+        scores = near[of_query]
+        ranks.append((scores > np.take_along_axis(scores, own.argmax(axis=1)[:, None], axis=1)).sum(axis=1))
+    return np.stack(ranks, axis=1)
 
-    Close neighbours are nearer the more vectors there are, so the share of
-    visited axes falls slowly with their number; it is never below what should
-    hold four times ``nearest`` vectors.
+
+def cheapest_plan(ranks: np.ndarray, of_query: np.ndarray, axes: int, rows: int, queries: int, least_recall: float) -> tuple[int, int]:
+    """Tables, and axes visited in each, that find the neighbours with the least work; no tables if comparing all pairs takes less.
+
+    The recall over the sampled queries must exceed ``least_recall`` by two standard errors.
     """
-    share = max(4 * nearest / max(rows, 1), 0.125 * (500 / max(rows, 1)) ** 0.15)
-    return min(axes, math.ceil(axes * share))
+    best = (rows * queries + COPY * (rows + queries), 0, 0)
+    of_each = np.bincount(of_query)
+    asked = of_each > 0
+
+    def suffices(reached: np.ndarray, probes: int) -> bool:
+        recall = np.bincount(of_query, reached < probes)[asked] / of_each[asked]
+        return recall.mean() - 2 * recall.std() / math.sqrt(len(recall)) >= least_recall
+
+    for tables in range(1, ranks.shape[1] + 1 if len(ranks) else 1):
+        reached = ranks[:, :tables].min(axis=1)
+        probes = 1 + bisect.bisect_left(range(1, axes), True, key=lambda n: suffices(reached, n))
+        best = min(best, (tables * (rows * queries * probes // axes + COPY * (rows + queries * probes)), tables, probes))
+    return best[1:]
 
 
 def best_of_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, nearest: int) -> list[tuple]:
@@ -82,7 +112,9 @@ def nearest_neighbours(
     nearest: int = 20,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
+    least_recall: float = 0.9,
     tables: int = TABLES,
+    few_pairs: int = FEW_PAIRS,
     seed: int = 42,
 ) -> DataFrame:
     """Search all vectors for the nearest of every row that ``is_query`` selects.
@@ -91,7 +123,9 @@ def nearest_neighbours(
     product in double precision.  Rows with a null id, and vectors that are
     null, all zero or hold a null or non-finite component, take no part.
     Shorter vectors count as padded with zeros.  Of rows that share an id, the
-    best score counts, and none is a neighbour of its own id.
+    best score counts, and none is a neighbour of its own id.  At least the part
+    ``least_recall`` of the true neighbours is found, and all of them where there
+    are at most ``few_pairs`` pairs of a query and a vector.
     """
     value = F.col(vector_col)
     usable = (
@@ -100,41 +134,63 @@ def nearest_neighbours(
         & F.forall(value, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
         & F.exists(value, lambda x: x != 0)
     )
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
     clean = vectors.where(F.coalesce(usable, F.lit(False))).select(
         F.col(id_col).cast("long").alias("id"), value.cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks")
     )
-    rows, width, longest, shortest = clean.agg(F.count("id"), F.max(F.size("vector")), F.max(length), F.min(length)).first()
+    rows, asking, width = clean.agg(F.count("id"), F.count_if("asks"), F.max(F.size("vector"))).first()
     width = width or 1
-    equal = not rows or shortest >= 0.999 * longest
-    padded = 1 << (width - equal).bit_length()
-    probes = probes_for(rows, nearest, 2 * padded)
+    padded = 1 << (width - 1).bit_length()
+
+    def matrix(column: Iterable, columns: int) -> np.ndarray:
+        x = np.zeros((len(column), columns))
+        for row, vector in enumerate(column):
+            x[row, : len(vector)] = vector
+        return x
+
+    def plan() -> tuple[int, int]:
+        sample = clean.where("asks").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()
+        sample_ids, queries = sample["id"].to_numpy(), matrix(sample["vector"], padded)
+
+        def nearest_of_part(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            best = pd.DataFrame({"query": [], "id": [], "score": [], "vector": []})
+            for batch in batches:
+                ids = batch["id"].to_numpy()
+                found = best_of_block(ids, matrix(batch["vector"], padded), sample_ids, queries, nearest)
+                found = pd.DataFrame(found, columns=["query", "id", "score"]).merge(batch[["id", "vector"]].drop_duplicates("id"), on="id")
+                best = pd.concat([best, found] if len(best) else [found]).sort_values(["score", "id"], ascending=[False, True])
+                best = best.drop_duplicates(["query", "id"]).groupby("query").head(nearest)
+            yield best
+
+        order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+        found = clean.mapInPandas(nearest_of_part, "query long, id long, score double, vector array<double>")
+        true = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest).select("query", "vector").toPandas()
+        of_query = pd.Index(sample_ids).get_indexer(true["query"])
+        ranks = neighbour_ranks(queries, matrix(true["vector"], padded), of_query, tables, seed)
+        return cheapest_plan(ranks, of_query, 2 * padded, rows, asking, least_recall)
+
+    used, probes = plan() if rows * asking > few_pairs else (0, 0)
 
     def hashed(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 2000):
                 part = batch.iloc[at : at + 2000]
-                x = np.zeros((len(part), padded))
-                for row, vector in enumerate(part["vector"]):
-                    x[row, : len(vector)] = vector
+                x = matrix(part["vector"], padded)
                 ids, asks = part["id"].to_numpy(), part["asks"].to_numpy(bool)
                 raw = np.array([v[:width].tobytes() for v in x], dtype=object)
-                asking = x[asks].copy()
-                if not equal:
-                    x[:, width] = np.sqrt(np.maximum(0, longest**2 - (x * x).sum(axis=1)))
-                pairs = zip(axis_scores(x, tables, seed), axis_scores(asking, tables, seed), strict=True)
-                for table, (all_scores, query_scores) in enumerate(pairs):
-                    yield pd.DataFrame({"asks": False, "bucket": table * 2 * padded + all_scores.argmax(axis=1), "id": ids, "vector": raw})
-                    if len(asking):
-                        near = np.argpartition(-query_scores, probes - 1, axis=1)[:, :probes]
-                        yield pd.DataFrame(
-                            {"asks": True, "bucket": (table * 2 * padded + near).ravel(), "id": np.repeat(ids[asks], probes), "vector": np.repeat(raw[asks], probes)}
-                        )
+                if not used:
+                    yield pd.DataFrame({"asks": False, "bucket": COMMON, "id": ids, "vector": raw})
+                    yield pd.DataFrame({"asks": True, "bucket": COMMON, "id": ids[asks], "vector": raw[asks]})
+                for table, scores in enumerate(axis_scores(x, used, seed)):
+                    first = table * 2 * padded
+                    yield pd.DataFrame({"asks": False, "bucket": first + scores.argmax(axis=1), "id": ids, "vector": raw})
+                    near = np.argpartition(-scores[asks], probes - 1, axis=1)[:, :probes]
+                    yield pd.DataFrame({"asks": True, "bucket": (first + near).ravel(), "id": np.repeat(ids[asks], probes), "vector": np.repeat(raw[asks], probes)})
 
     stored = written(clean.mapInPandas(hashed, "asks boolean, bucket long, id long, vector binary"), "hash-tables")
     # At most one row for each table and signed axis, whatever the input.
+    least = F.when(F.col("bucket") == COMMON, COMMON_BLOCKS).otherwise(0)
     sizes = stored.groupBy("bucket").agg(
-        F.ceil(F.count_if(~F.col("asks")) / BLOCK).alias("blocks"), F.ceil(F.count_if("asks") / QUERY_BLOCK).alias("query_blocks")
+        F.greatest(F.ceil(F.count_if(~F.col("asks")) / BLOCK), least).alias("blocks"), F.ceil(F.count_if("asks") / QUERY_BLOCK).alias("query_blocks")
     )
     sized = stored.join(F.broadcast(sizes.where("blocks > 0 and query_blocks > 0")), "bucket")
     own = lambda count: F.pmod(F.xxhash64("id"), F.col(count))
@@ -146,8 +202,8 @@ def nearest_neighbours(
     def compare(found: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         best = []
         if len(found) and len(queries):
-            matrix = lambda part: np.frombuffer(b"".join(part["vector"]), np.float64).reshape(len(part), -1)
-            best = best_of_block(found["id"].to_numpy(), matrix(found), queries["id"].to_numpy(), matrix(queries), nearest)
+            stacked = lambda part: np.frombuffer(b"".join(part["vector"]), np.float64).reshape(len(part), -1)
+            best = best_of_block(found["id"].to_numpy(), stacked(found), queries["id"].to_numpy(), stacked(queries), nearest)
         return pd.DataFrame(best, columns=["query_id", "id", "score"])
 
     keys = ["bucket", "block", "query_block"]

@@ -67,3 +67,32 @@ def test_few_vectors_are_all_found(spark):
     df = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(5)], "vec_id long, embedding array<double>")
     assert neighbours.nearest_neighbours(df, F.col("vec_id") == 0).count() == 4
     assert neighbours.nearest_neighbours(df.where("false"), F.col("vec_id") == 0).count() == 0
+
+
+def _recall(spark, vectors: np.ndarray, **options) -> tuple[float, int]:
+    """The part of the true 20 neighbours found for every twentieth vector, and the least number found for one."""
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found: dict[int, set] = {i: set() for i in range(0, len(vectors), 20)}
+    for row in neighbours.nearest_neighbours(df, F.col("vec_id") % 20 == 0, nearest=20, **options).collect():
+        found[row["query_id"]].add(row["vec_id"])
+    hits = 0
+    for query, near in found.items():
+        exact = vectors @ vectors[query]
+        exact[query] = -np.inf
+        hits += len(near & set(np.argsort(-exact)[:20].tolist()))
+    return hits / 20 / len(found), min(map(len, found.values()))
+
+
+def test_neighbours_at_wide_angles_are_found(spark):
+    assert _recall(spark, np.random.default_rng(2).normal(size=(6000, 500)))[0] >= 0.9
+
+
+def test_tables_and_axes_follow_from_the_measured_recall(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    centres = draw.normal(size=(100, 32))
+    vectors = np.repeat(centres, 40, axis=0) + 0.3 * draw.normal(size=(4000, 32))
+    plans, choose = [], neighbours.cheapest_plan
+    monkeypatch.setattr(neighbours, "COPY", 0)
+    monkeypatch.setattr(neighbours, "cheapest_plan", lambda *a: plans.append(choose(*a)) or plans[-1])
+    assert _recall(spark, vectors, few_pairs=0)[0] >= 0.9
+    assert plans[0][0] > 0 and plans[0][0] * plans[0][1] < 64
