@@ -7,6 +7,10 @@ are compared with it exactly.  How many tables and axes that takes is measured:
 some queries are first compared with every vector, which shows how far from
 them their true neighbours lie.  Where hashing saves nothing, all queries are
 compared with all vectors.
+
+A long vector can have a large inner product at a wide angle.  Vectors are
+therefore hashed in ranges of length, each a factor of two wide, and every query
+searches all ranges.  Queries that still find too few are compared with all vectors.
 """
 
 from __future__ import annotations
@@ -68,7 +72,7 @@ def neighbour_ranks(queries: np.ndarray, neighbours: np.ndarray, of_query: np.nd
     return np.stack(ranks, axis=1)
 
 
-def cheapest_plan(ranks: np.ndarray, of_query: np.ndarray, axes: int, rows: int, queries: int, least_recall: float) -> tuple[int, int]:
+def cheapest_plan(ranks: np.ndarray, of_query: np.ndarray, axes: int, rows: int, queries: int, ranges: int, least_recall: float) -> tuple[int, int]:
     """Tables, and axes visited in each, that find the neighbours with the least work; no tables if comparing all pairs takes less.
 
     The recall over the sampled queries must exceed ``least_recall`` by two standard errors.
@@ -84,7 +88,7 @@ def cheapest_plan(ranks: np.ndarray, of_query: np.ndarray, axes: int, rows: int,
     for tables in range(1, ranks.shape[1] + 1 if len(ranks) else 1):
         reached = ranks[:, :tables].min(axis=1)
         probes = 1 + bisect.bisect_left(range(1, axes), True, key=lambda n: suffices(reached, n))
-        best = min(best, (tables * (rows * queries * probes // axes + COPY * (rows + queries * probes)), tables, probes))
+        best = min(best, (tables * (rows * queries * probes // axes + COPY * (rows + ranges * queries * probes)), tables, probes))
     return best[1:]
 
 
@@ -106,6 +110,31 @@ def best_of_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, q
     return found
 
 
+def compared(stored: DataFrame, nearest: int) -> DataFrame:
+    """Compare the queries of every bucket with its vectors: ``query_id``, ``id`` and ``score`` of the nearest in each block."""
+    # At most one row for each table and signed axis, whatever the input.
+    least = F.when(F.col("bucket") == COMMON, COMMON_BLOCKS).otherwise(0)
+    sizes = stored.groupBy("bucket").agg(
+        F.greatest(F.ceil(F.count_if(~F.col("asks")) / BLOCK), least).alias("blocks"), F.ceil(F.count_if("asks") / QUERY_BLOCK).alias("query_blocks")
+    )
+    sized = stored.join(F.broadcast(sizes.where("blocks > 0 and query_blocks > 0")), "bucket")
+    own = lambda count: F.pmod(F.xxhash64("id"), F.col(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    searched = sized.where(~F.col("asks")).select("bucket", own("blocks").alias("block"), every("query_blocks").alias("query_block"), "id", "vector")
+    renewed = [F.col(c).alias(c) for c in ("bucket", "id", "vector")]
+    asked = sized.where("asks").select(every("blocks").alias("block"), own("query_blocks").alias("query_block"), *renewed)
+
+    def compare(found: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        best = []
+        if len(found) and len(queries):
+            stacked = lambda part: np.frombuffer(b"".join(part["vector"]), np.float64).reshape(len(part), -1)
+            best = best_of_block(found["id"].to_numpy(), stacked(found), queries["id"].to_numpy(), stacked(queries), nearest)
+        return pd.DataFrame(best, columns=["query_id", "id", "score"])
+
+    keys = ["bucket", "block", "query_block"]
+    return searched.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(compare, "query_id long, id long, score double")
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     is_query: Column,
@@ -124,8 +153,8 @@ def nearest_neighbours(
     null, all zero or hold a null or non-finite component, take no part.
     Shorter vectors count as padded with zeros.  Of rows that share an id, the
     best score counts, and none is a neighbour of its own id.  At least the part
-    ``least_recall`` of the true neighbours is found, and all of them where there
-    are at most ``few_pairs`` pairs of a query and a vector.
+    ``least_recall`` of the true neighbours is found, and all of them in ranges of
+    length with at most ``few_pairs`` pairs of a query and a vector.
     """
     value = F.col(vector_col)
     usable = (
@@ -137,8 +166,12 @@ def nearest_neighbours(
     clean = vectors.where(F.coalesce(usable, F.lit(False))).select(
         F.col(id_col).cast("long").alias("id"), value.cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks")
     )
-    rows, asking, width = clean.agg(F.count("id"), F.count_if("asks"), F.max(F.size("vector"))).first()
-    width = width or 1
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
+    clean = clean.withColumn("range", F.coalesce(F.floor(F.log2(length)), F.lit(0)))
+    # At most one row for each binary exponent of a number.
+    ranges = clean.groupBy("range").agg(F.count("id").alias("rows"), F.count_if("asks").alias("asks"), F.max(F.size("vector")).alias("width")).collect()
+    asking, width = sum(r["asks"] for r in ranges), max((r["width"] for r in ranges), default=1)
+    large = {r["range"]: r["rows"] for r in ranges if r["rows"] * asking > few_pairs}
     padded = 1 << (width - 1).bit_length()
 
     def matrix(column: Iterable, columns: int) -> np.ndarray:
@@ -152,23 +185,25 @@ def nearest_neighbours(
         sample_ids, queries = sample["id"].to_numpy(), matrix(sample["vector"], padded)
 
         def nearest_of_part(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            best = pd.DataFrame({"query": [], "id": [], "score": [], "vector": []})
+            best = pd.DataFrame({"query": [], "id": [], "score": [], "range": [], "vector": []})
             for batch in batches:
                 ids = batch["id"].to_numpy()
                 found = best_of_block(ids, matrix(batch["vector"], padded), sample_ids, queries, nearest)
-                found = pd.DataFrame(found, columns=["query", "id", "score"]).merge(batch[["id", "vector"]].drop_duplicates("id"), on="id")
+                found = pd.DataFrame(found, columns=["query", "id", "score"]).merge(batch[["id", "range", "vector"]].drop_duplicates("id"), on="id")
                 best = pd.concat([best, found] if len(best) else [found]).sort_values(["score", "id"], ascending=[False, True])
                 best = best.drop_duplicates(["query", "id"]).groupby("query").head(nearest)
             yield best
 
         order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
-        found = clean.mapInPandas(nearest_of_part, "query long, id long, score double, vector array<double>")
-        true = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest).select("query", "vector").toPandas()
+        found = clean.mapInPandas(nearest_of_part, "query long, id long, score double, range long, vector array<double>")
+        true = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest).select("query", "range", "vector").toPandas()
         of_query = pd.Index(sample_ids).get_indexer(true["query"])
         ranks = neighbour_ranks(queries, matrix(true["vector"], padded), of_query, tables, seed)
-        return cheapest_plan(ranks, of_query, 2 * padded, rows, asking, least_recall)
+        ranks[~true["range"].isin(large)] = 0
+        return cheapest_plan(ranks, of_query, 2 * padded, sum(large.values()), asking, len(large), least_recall)
 
-    used, probes = plan() if rows * asking > few_pairs else (0, 0)
+    used, probes = plan() if large else (0, 0)
+    hashed_ranges = sorted(large) if used else []
 
     def hashed(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -177,37 +212,26 @@ def nearest_neighbours(
                 x = matrix(part["vector"], padded)
                 ids, asks = part["id"].to_numpy(), part["asks"].to_numpy(bool)
                 raw = np.array([v[:width].tobytes() for v in x], dtype=object)
-                if not used:
-                    yield pd.DataFrame({"asks": False, "bucket": COMMON, "id": ids, "vector": raw})
-                    yield pd.DataFrame({"asks": True, "bucket": COMMON, "id": ids[asks], "vector": raw[asks]})
+                place = pd.Index(hashed_ranges, dtype="int64").get_indexer(part["range"])
+                yield pd.DataFrame({"asks": False, "bucket": COMMON, "id": ids[place < 0], "vector": raw[place < 0]})
+                yield pd.DataFrame({"asks": True, "bucket": COMMON, "id": ids[asks], "vector": raw[asks]})
                 for table, scores in enumerate(axis_scores(x, used, seed)):
-                    first = table * 2 * padded
-                    yield pd.DataFrame({"asks": False, "bucket": first + scores.argmax(axis=1), "id": ids, "vector": raw})
+                    first = (np.arange(len(hashed_ranges)) * used + table) * 2 * padded
+                    own = first[place[place >= 0]] + scores[place >= 0].argmax(axis=1)
+                    yield pd.DataFrame({"asks": False, "bucket": own, "id": ids[place >= 0], "vector": raw[place >= 0]})
                     near = np.argpartition(-scores[asks], probes - 1, axis=1)[:, :probes]
-                    yield pd.DataFrame({"asks": True, "bucket": (first + near).ravel(), "id": np.repeat(ids[asks], probes), "vector": np.repeat(raw[asks], probes)})
+                    for start in first:
+                        yield pd.DataFrame({"asks": True, "bucket": (start + near).ravel(), "id": np.repeat(ids[asks], probes), "vector": np.repeat(raw[asks], probes)})
 
     stored = written(clean.mapInPandas(hashed, "asks boolean, bucket long, id long, vector binary"), "hash-tables")
-    # At most one row for each table and signed axis, whatever the input.
-    least = F.when(F.col("bucket") == COMMON, COMMON_BLOCKS).otherwise(0)
-    sizes = stored.groupBy("bucket").agg(
-        F.greatest(F.ceil(F.count_if(~F.col("asks")) / BLOCK), least).alias("blocks"), F.ceil(F.count_if("asks") / QUERY_BLOCK).alias("query_blocks")
-    )
-    sized = stored.join(F.broadcast(sizes.where("blocks > 0 and query_blocks > 0")), "bucket")
-    own = lambda count: F.pmod(F.xxhash64("id"), F.col(count))
-    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-    searched = sized.where(~F.col("asks")).select("bucket", own("blocks").alias("block"), every("query_blocks").alias("query_block"), "id", "vector")
-    renewed = [F.col(c).alias(c) for c in ("bucket", "id", "vector")]
-    asked = sized.where("asks").select(every("blocks").alias("block"), own("query_blocks").alias("query_block"), *renewed)
-
-    def compare(found: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        best = []
-        if len(found) and len(queries):
-            stacked = lambda part: np.frombuffer(b"".join(part["vector"]), np.float64).reshape(len(part), -1)
-            best = best_of_block(found["id"].to_numpy(), stacked(found), queries["id"].to_numpy(), stacked(queries), nearest)
-        return pd.DataFrame(best, columns=["query_id", "id", "score"])
-
-    keys = ["bucket", "block", "query_block"]
-    scored = searched.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(compare, "query_id long, id long, score double")
+    scored = compared(stored, nearest)
+    if used:
+        scored = written(scored, "neighbours")
+        answered = scored.groupBy("query_id").agg(F.count_distinct("id").alias("n")).where(F.col("n") >= nearest)
+        wanting = stored.where(F.col("asks") & (F.col("bucket") == COMMON)).join(answered, F.col("id") == F.col("query_id"), "left_anti")
+        once = F.floor(F.col("bucket") / (2 * padded)) % used == 0
+        everything = stored.where(~F.col("asks") & ((F.col("bucket") == COMMON) | once)).withColumn("bucket", F.lit(COMMON).cast("long"))
+        scored = scored.unionByName(compared(everything.unionByName(wanting), nearest))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (
         scored.groupBy("query_id", "id")
