@@ -35,7 +35,11 @@ def grams(text: str) -> Iterator[np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """A bit-sliced Bloom filter: ``slots[i]`` has bit ``l`` set if language ``l`` uses slot ``i``."""
+    """A bit-sliced Bloom filter: ``slots[i]`` has bit ``l`` set if language ``l`` uses slot ``i``.
+
+    A slot is one byte for up to eight languages, and as many 64-bit words as
+    their number needs beyond that.
+    """
 
     languages: list[str]
     slots: np.ndarray
@@ -44,18 +48,16 @@ class LanguageFilter:
     @classmethod
     def build(cls, known: dict[str, np.ndarray], slot_bits: int) -> LanguageFilter:
         languages = sorted(known)
-        if len(languages) > 64:
-            raise ValueError("one filter holds at most 64 languages")
-        slots = np.zeros(1 << slot_bits, np.uint8 if len(languages) <= 8 else np.uint64)
+        slots = np.zeros((1 << slot_bits, max(1, -(-len(languages) // 64))), np.uint8 if len(languages) <= 8 else np.uint64)
         shift = np.uint32(32 - slot_bits)
         for bit, language in enumerate(languages):
             for factor in _FACTORS:
-                slots[(known[language].astype(np.uint32) * factor) >> shift] |= slots.dtype.type(1 << bit)
-        filled = [np.count_nonzero(slots & slots.dtype.type(1 << b)) / len(slots) for b in range(len(languages))]
+                slots[(known[language].astype(np.uint32) * factor) >> shift, bit // 64] |= slots.dtype.type(1 << bit % 64)
+        filled = [np.count_nonzero(slots[:, b // 64] & slots.dtype.type(1 << b % 64)) / len(slots) for b in range(len(languages))]
         return cls(languages, slots, np.array(filled) ** len(_FACTORS))
 
     def masks(self, found: np.ndarray) -> np.ndarray:
-        """For each n-gram, the languages containing it, as bits."""
+        """For each n-gram, the languages containing it, as bits of one row."""
         shift = np.uint32(32 - (len(self.slots) - 1).bit_length())
         out = self.slots[(found * _FACTORS[0]) >> shift]
         for factor in _FACTORS[1:]:
@@ -70,10 +72,10 @@ class LanguageFilter:
             masks = self.masks(found)
             total += len(masks)
             if masks.dtype == np.uint8:
-                counts = np.bincount(masks, minlength=256)
+                counts = np.bincount(masks[:, 0], minlength=256)
                 hits += [counts[_WITH_BIT[b]].sum() for b in range(len(hits))]
             else:
-                hits += [np.count_nonzero(masks & np.uint64(1 << b)) for b in range(len(hits))]
+                hits += [np.count_nonzero(masks[:, b // 64] & np.uint64(1 << b % 64)) for b in range(len(hits))]
         genuine = np.maximum(0, (hits / max(total, 1) - self.false_rate) / np.maximum(1 - self.false_rate, 1e-9))
         best = int(np.argmax(genuine))
         rest = np.delete(genuine, best).max(initial=0.0)

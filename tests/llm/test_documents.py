@@ -134,6 +134,15 @@ def test_languages_are_told_apart(spark):
     assert language.keep_identified(docs).count() == len(rows)
 
 
+def test_any_number_of_languages_is_told_apart(spark):
+    draw = random.Random(8)
+    words = {f"l{n:03}": ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(20)] for n in range(130)}
+    rows = [(i, " ".join(draw.choices(words[k], k=40)), k) for i, k in enumerate(list(words) * 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify(docs, language.train(docs, F.col("doc_id"))).collect()
+    assert len(found) == 520 and all(r["lang_pred"] == r["lang"] for r in found)
+
+
 def test_quality_is_learned_from_whole_documents(spark):
     draw = random.Random(4)
     good = [_text(draw, 300) for _ in range(60)]
