@@ -1,8 +1,8 @@
 """Sanitisation of personal data by what terms disclose about it.
 
 Addresses, numbers and the like are found by their form.  Each such value is a
-protected entity.  Words that keep appearing next to an entity, in differing
-surroundings, may reveal it even where the value itself is gone: the corpus
+protected entity.  Words that keep appearing in the same texts as an entity may
+reveal it even where the value itself is gone: the corpus
 tells how much.  A term's pointwise mutual information with an entity, as a
 part of the information that the entity carries, is its disclosure; terms above
 a threshold are generalised, and those that reveal an entity in full are removed.
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm import spans
+from spendlens.llm.components import component_roots
 from spendlens.llm.storage import written
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
@@ -27,8 +28,8 @@ KINDS = {
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", "+"),
 }
 _WORD_END = r"[^\p{L}\p{N}]+"
-#: Characters on each side of an entity in which terms are counted.
-REACH = 60
+#: Word pairs that stand for a text when copies are looked for.
+SKETCH = 16
 
 
 def _genuine_span(kind: str) -> Callable[[Column], Column]:
@@ -54,54 +55,77 @@ def with_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.withColumns({k: F.filter(k, _genuine_span(k)) for k in KINDS})
 
 
+def copy_groups(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The group of copies, edited or not, that each distinct text belongs to.
+
+    Returns ``text_key`` (hash of the text), ``rows`` that have this text and
+    ``copies``, the smallest key of the group.  A text's smallest hashes of word pairs are its sketch.  Texts
+    that share two neighbouring values are compared, and are copies if half
+    of their sketches agree.
+    """
+    body = F.coalesce(F.col(text_col), F.lit(""))
+    words = docs.select(F.xxhash64(body).alias("text_key"), F.split(F.lower(body), _WORD_END).alias("words"))
+    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda a, b: F.xxhash64(a, b))
+    sketches = words.select("text_key", F.slice(F.sort_array(F.array_distinct(pairs)), 1, SKETCH).alias("sketch"))
+    sketches = written(sketches.groupBy("text_key").agg(F.first("sketch").alias("sketch"), F.count(F.lit(1)).alias("rows")), "sketches")
+    marks = F.zip_with(F.slice("sketch", 1, 6), F.slice("sketch", 2, 6), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
+    marked = sketches.select("text_key", "sketch", F.explode(marks).alias("mark")).where("mark is not null")
+    first = marked.groupBy("mark").agg(F.min(F.struct("text_key", "sketch")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    alike = 2 * F.size(F.array_intersect("sketch", "first.sketch")) >= F.greatest(F.size("sketch"), F.size("first.sketch"))
+    links = marked.join(first, "mark").where((F.col("text_key") != F.col("first.text_key")) & alike)
+    links = links.select(F.greatest("text_key", "first.text_key").alias("node"), F.least("text_key", "first.text_key").alias("low"))
+    roots = component_roots(links).withColumnRenamed("node", "text_key")
+    return written(sketches.join(roots, "text_key", "left").select("text_key", "rows", F.coalesce("low", "text_key").alias("copies")), "copies")
+
+
 def disclosing_terms(docs: DataFrame, text_col: str = "text", least_contexts: int = 3, generalise_at: float = 0.9, remove_at: float = 1.0) -> tuple[DataFrame, DataFrame]:
     """Terms that reveal protected entities, and the texts that hold them.
 
-    A term must stand within ``REACH`` characters of the same entity in the
-    equivalent of ``least_contexts`` equally frequent surroundings (the inverse
-    Simpson index), so a document's copies, edited or not, count about once.  Document frequencies cover the whole corpus.  Returns the terms
-    (``entity``, ``term``, ``disclosure``) and, per ``text_key`` (hash of a
-    text), the lists ``generalised`` and ``removed`` of terms in it.
+    A term must stand anywhere in the same text as the entity, in at least
+    ``least_contexts`` texts that are not copies of each other.  All
+    frequencies count a group of copies once and cover the whole corpus.
+    Returns the terms (``entity``, ``term``, ``disclosure``) and, per
+    ``text_key`` (hash of a text), the lists ``generalised`` and ``removed`` of
+    terms in it.
     """
-    found = with_personal_data(docs.select(F.col(text_col).alias("text")))
+    docs = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    groups = copy_groups(docs)
+    total = max(groups.where("text_key = copies").count(), 1)
+    terms_of = lambda text: F.explode(F.filter(F.array_distinct(F.split(F.lower(text), _WORD_END)), lambda t: F.length(t) >= 3)).alias("term")
+
     entity = F.explode(F.concat(*[spans.labelled(k, F.lit(k)) for k in KINDS]))
-    near = found.select("body", F.xxhash64("body").alias("text_key"), entity.alias("e")).select(
-        "text_key",
-        F.concat_ws(":", "e.label", F.lower("e.found")).alias("entity"),
-        F.expr(f"substring(body, int(greatest(e.start - {REACH}, 0) + 1), int(least(e.start, {REACH})))").alias("left"),
-        F.expr(f"substring(body, int(e.end + 1), {REACH})").alias("right"),
-    )
-    # Words cut at the outer ends of a surrounding are left out.
-    whole = F.concat(F.regexp_replace("left", r"^[\p{L}\p{N}]+", ""), F.lit(" "), F.regexp_replace("right", r"[\p{L}\p{N}]+$", ""))
-    near = near.select("text_key", "entity", F.array_distinct(F.filter(F.split(F.lower(whole), _WORD_END), lambda t: F.length(t) >= 3)).alias("terms"))
-    near = written(near.withColumn("marks", F.slice(F.array_sort(F.transform("terms", lambda t: F.xxhash64(t))), 1, 2)), "contexts")
-    # A surrounding is known by its smallest term hash besides the term's own, which edited copies mostly share.
-    mark = F.when(F.xxhash64("term") == F.get("marks", F.lit(0)), F.get("marks", F.lit(1))).otherwise(F.get("marks", F.lit(0)))
+    near = with_personal_data(docs).select("text_key", entity.alias("e")).select("text_key", F.concat_ws(":", "e.label", F.lower("e.found")).alias("entity"))
+    near = written(near.distinct().join(groups, "text_key"), "entities")
+    own = near.groupBy("entity").agg(F.count_distinct("copies").alias("entity_n")).where(F.col("entity_n") >= least_contexts)
+    near = written(near.join(own, "entity"), "repeated-entities")
+    # The values themselves are no terms.
+    beside = with_personal_data(docs.join(near.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"]))
+    beside = beside.select("text_key", terms_of(_redacted(dict.fromkeys(KINDS, " "))))
     together = (
-        near.select("entity", "marks", F.explode("terms").alias("term"))
-        .groupBy("entity", "term", mark.alias("mark"))
-        .agg(F.count(F.lit(1)).cast("double").alias("n"))
-        .groupBy("entity", "term")
-        .agg((F.sum("n") ** 2 / F.sum(F.col("n") ** 2)).alias("contexts"), F.sum("n").alias("together"))
-        .where(F.col("contexts") >= least_contexts)
+        beside.join(near, "text_key")
+        .groupBy("entity", "entity_n", "term")
+        .agg(F.count_distinct("copies").alias("together"))
+        .where(F.col("together") >= least_contexts)
     )
     together = written(together, "co-occurring-terms")
 
-    words = docs.select(F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_key"), F.explode(F.array_distinct(F.split(F.lower(text_col), _WORD_END))).alias("term"))
-    holding = written(words.join(together.select("term").distinct(), "term").groupBy("term", "text_key").count(), "texts-with-terms")
-    total = docs.count()
-    own = near.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_n"))
-    frequency = holding.groupBy("term").agg(F.sum("count").alias("term_n"))
-    share = lambda column: F.col(column) / F.lit(max(total, 1))
-    information = -F.log2(F.least(share("entity_n"), F.lit(1.0)))
-    shared = F.log2(F.least("together", "term_n", "entity_n") / F.lit(max(total, 1)) / (share("entity_n") * share("term_n")))
-    terms = (
-        together.join(own, "entity")
-        .join(frequency, "term")
-        .withColumn("disclosure", F.when(information > 0, shared / information).otherwise(0.0))
-        .where(F.col("disclosure") >= generalise_at)
-        .select("entity", "term", "disclosure")
+    share = lambda column: F.col(column) / F.lit(total)
+    information = -F.log2(share("entity_n"))
+    shared = F.log2(share("together") / (share("entity_n") * share("term_n")))
+    disclosure = F.when(information > 0, shared / information).otherwise(0.0)
+    # One text of each group gives the least frequency of a term, which already rules out common words.
+    words = docs.select("text_key", terms_of("text"))
+    least = (
+        words.join(together.select("term").distinct(), "term", "left_semi")
+        .join(groups.where("text_key = copies"), "text_key")
+        .groupBy("term")
+        .agg(F.greatest(F.round(F.sum(1 / F.col("rows"))), F.lit(1.0)).alias("term_n"))
     )
+    possible = together.join(least, "term", "left").withColumn("term_n", F.greatest("term_n", "together"))
+    possible = written(possible.where(disclosure >= generalise_at).drop("term_n"), "possible-terms")
+    holding = written(words.join(possible.select("term").distinct(), "term").distinct().join(groups, "text_key"), "texts-with-terms")
+    frequency = holding.groupBy("term").agg(F.count_distinct("copies").alias("term_n"))
+    terms = possible.join(frequency, "term").withColumn("disclosure", disclosure).where(F.col("disclosure") >= generalise_at).select("entity", "term", "disclosure")
     strongest = terms.groupBy("term").agg(F.max("disclosure").alias("disclosure"))
     texts = holding.join(strongest, "term").groupBy("text_key").agg(
         F.sort_array(F.collect_list(F.when(F.col("disclosure") < remove_at, F.col("term")))).alias("generalised"),

@@ -174,6 +174,20 @@ def test_personal_data_and_the_terms_that_reveal_it(spark):
     assert clean[50]["text"] == other[44] and clean[208]["text"] is None and clean[206]["n_chars"] == len(clean[206]["text"])
 
 
+def _revealing(spark, texts: list[str]) -> set[str]:
+    draw = random.Random(9)
+    docs = spark.createDataFrame([(t,) for t in [*texts, *(_text(draw, 60) for _ in range(300))]], "text string")
+    return {r["term"] for r in pii.disclosing_terms(docs)[0].collect()}
+
+
+def test_copies_do_not_hide_a_revealing_term(spark):
+    draw = random.Random(7)
+    about = [f"{_text(draw, 40)} Quirinal mail jo.q@post.example.org {_text(draw, 40)}" for _ in range(6)]
+    assert "quirinal" in _revealing(spark, about + about[:1] * 200)
+    assert "quirinal" in _revealing(spark, about + [f"{about[0]} {_text(draw, 1)}" for _ in range(100)])
+    assert "quirinal" not in _revealing(spark, [f"{about[0]} {_text(draw, 1)}" for _ in range(100)])
+
+
 def test_secrets_are_found_through_the_index(spark):
     texts = ['API_KEY = "abcdef123"', "token: abc", "AKIA" + "Q7" * 8, "f" * 24 + " " + "a" * 23, None, "", "tok en secre t", "x" * 100_000 + "password=hunter22"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
