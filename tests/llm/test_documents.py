@@ -188,6 +188,12 @@ def test_copies_do_not_hide_a_revealing_term(spark):
     assert "quirinal" not in _revealing(spark, [f"{about[0]} {_text(draw, 1)}" for _ in range(100)])
 
 
+def test_revealing_terms_stand_anywhere_in_the_text(spark):
+    draw = random.Random(7)
+    assert "quirinal" in _revealing(spark, [f"Quirinal {_text(draw, 80)} jo.q@post.example.org" for _ in range(6)])
+    assert "quirinal" in _revealing(spark, [f"Quirinal jo.q@post.example.org {_text(draw, 80)}" for _ in range(6)])
+
+
 def test_secrets_are_found_through_the_index(spark):
     texts = ['API_KEY = "abcdef123"', "token: abc", "AKIA" + "Q7" * 8, "f" * 24 + " " + "a" * 23, None, "", "tok en secre t", "x" * 100_000 + "password=hunter22"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
