@@ -9,7 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import decontaminate, html_text, language, neighbours, packing, pii, quality, secret_scan, simhash, spans, warc
+from spendlens.llm import (
+    best_fit,
+    decontaminate,
+    html_text,
+    language,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    secret_scan,
+    simhash,
+    spans,
+    warc,
+    whitening,
+)
 from spendlens.llm.storage import shared_folder, written
 
 
@@ -125,3 +139,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _table(spark, data_dir, "pages")
     found = html_text.extract(pages.select("page_id", "url", "html"), html_text.train(pages))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def best_fit_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in as few sequences of at most 2048 tokens as best fit finds, with a checksum of the ids."""
+    packed = best_fit.pack_documents(_table(spark, data_dir, "documents"), capacity=2048)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 32 principal components of all of them, scaled to variance 1."""
+    vectors = _table(spark, data_dir, "embeddings").where(whitening.usable("embedding"))
+    return whitening.whiten(vectors.select("vec_id", whitening.fixed_point("embedding", 64, 1_000_000).alias("x")), components=32)
