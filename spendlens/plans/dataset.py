@@ -18,7 +18,7 @@ from spendlens.operators import anomaly, catalog, feedback, forecast, generate,
 from spendlens.plans import backfill, incremental, job, sql_model
 from spendlens.session import checkpoint_dir
 from spendlens.sources import billing as billing_source
-from spendlens.sources import sinks
+from spendlens.sources import results, sinks
 from spendlens.sources.billing import read_table, type_billing
 from spendlens.sources.lineitem import lineitem_billing_view as _lineitem_view
 
@@ -210,9 +210,10 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the summary as one JSON object and returns it as read back."""
     d = shared_daily(spark, data_dir)
     summary = reporting.kpi_summary(d, anomaly.anomaly_scoring(d))
-    out = _output_dir(spark, "kpi_summary", None, data_dir)
-    sinks.write_json_object(summary, out)
-    return sinks.read_json_object(spark, out, summary.schema)
+    run = results.new_run(_output_dir(spark, "kpi_summary", None, data_dir))
+    sinks.write_json_object(summary, run)
+    results.finish_run(spark, run)
+    return sinks.read_json_object(spark, run, summary.schema)
 
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,11 +376,12 @@ def _output_dir(spark: SparkSession, name: str, output_dir: str | None, data_dir
 
 
 def _published(table: DataFrame, name: str, data_dir: str) -> DataFrame:
-    """Write a result table, replacing its last version, and read it back."""
+    """Write a result table to a folder of this run, make it the current one and read it back."""
     spark = table.sparkSession
-    out = _output_dir(spark, name, None, data_dir)
-    sinks.write_table(table, out)
-    return sinks.read_written_table(spark, out)
+    run = results.new_run(_output_dir(spark, name, None, data_dir))
+    sinks.write_table(table, run)
+    results.finish_run(spark, run)
+    return sinks.read_written_table(spark, run)
 
 
 def sql_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,30 +398,37 @@ def anomaly_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Writes the flagged rows as headered text and returns them as read back."""
     out = _output_dir(spark, "anomaly_export", output_dir, data_dir)
     exported = anomaly.anomaly_export(scored(spark, data_dir))
-    sinks.write_csv(exported, out)
-    back = sinks.read_csv_typed(spark, out, exported.schema)
+    run = results.new_run(out)
+    sinks.write_csv(exported, run)
+    results.finish_run(spark, run)
+    back = sinks.read_csv_typed(spark, run, exported.schema)
     return back.orderBy("connector", "usage_date", "owner", "environment")
 
 
 def bad_row_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Writes valid and quarantined lines to two folders in one pass and returns every
     line's verdict as read back from them (``is_valid=true`` and ``is_valid=false``)."""
-    out = _output_dir(spark, "bad_row_quarantine", output_dir, data_dir).rstrip("/")
+    run = results.new_run(_output_dir(spark, "bad_row_quarantine", output_dir, data_dir))
     checked = lines.with_verdict(billing_lines(spark, data_dir))
-    checked.write.mode("overwrite").partitionBy("is_valid").parquet(f"{out}/lines")
-    stored = spark.read.schema(checked.schema).parquet(f"{out}/lines")
+    checked.write.partitionBy("is_valid").parquet(run)
+    results.finish_run(spark, run)
+    stored = spark.read.schema(checked.schema).parquet(run)
     return stored.select("line_id", "exported_at", "usage_date", "connector", "total_cost_usd", "is_valid", "reason")
 
 
 def backfill_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stored table before the cutoff, merged with later deliveries; written under ``output_dir``."""
-    out = _output_dir(spark, "backfill_merge", output_dir, data_dir)
-    return backfill.backfill_merge(spark, billing_lines(spark, data_dir), out)
+    run = results.new_run(_output_dir(spark, "backfill_merge", output_dir, data_dir))
+    merged = backfill.backfill_merge(spark, billing_lines(spark, data_dir), run)
+    results.finish_run(spark, run)
+    return merged
 
 
 def rescore_after_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    out = _output_dir(spark, "rescore_after_backfill", output_dir, data_dir)
-    return backfill.rescore_after_backfill(spark, billing_lines(spark, data_dir), out)
+    run = results.new_run(_output_dir(spark, "rescore_after_backfill", output_dir, data_dir))
+    rescored = backfill.rescore_after_backfill(spark, billing_lines(spark, data_dir), run)
+    results.finish_run(spark, run)
+    return rescored
 
 
 def incremental_daily_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

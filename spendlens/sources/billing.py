@@ -10,6 +10,7 @@ negative line total.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,12 +74,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_billing_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Delivered billing lines as stored.
 
-    CSV is read with its header and every field as text; typing happens by
-    name in :func:`type_billing`, since a CSV read with a schema would bind
-    columns by position.
+    CSV is read by each file's own header, with every field as text; see
+    :func:`spendlens.sources.deliveries.read_delivered_csv`.
     """
     if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", False).csv(path)
+        from spendlens.sources.deliveries import read_delivered_csv
+
+        return read_delivered_csv(spark, path)
     return spark.read.format(fmt).load(path)
 
 
@@ -126,19 +128,25 @@ def type_billing(raw: DataFrame, *also: str) -> DataFrame:
     return raw.select(*also, *cols)
 
 
-def require_valid(typed: DataFrame) -> None:
-    """Raise ``ValueError`` at the first broken rule: columns, emptiness, sign.
-
-    Runs one aggregation over the total column only, so the scan reads a
-    single column.
-    """
+def require_columns(typed: DataFrame) -> None:
+    """Raise ``ValueError`` naming the required columns that are missing."""
     missing = missing_columns(typed.columns)
     if missing:
         raise ValueError(missing_columns_message(missing))
+
+
+def require_valid(typed: DataFrame, finite: Iterable[str] = ("total_cost_usd",)) -> None:
+    """Raise ``ValueError`` at the first broken rule: columns, emptiness, sign.
+
+    The columns ``finite`` may hold no infinite amount.  Runs one aggregation
+    over these and the total, so the scan reads no other columns.
+    """
+    require_columns(typed)
+    infinite = reduce(lambda a, b: a | b, [F.coalesce(F.abs(c) == float("inf"), F.lit(False)) for c in finite])
     row = typed.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("total_cost_usd") < 0).alias("negative"),
-        F.count_if(F.col("total_cost_usd") == float("inf")).alias("infinite"),
+        F.count_if(infinite).alias("infinite"),
     ).first()
     if row["n"] == 0:
         raise ValueError(EMPTY_INPUT_MESSAGE)

@@ -1,6 +1,8 @@
-"""Writers for job outputs.  Every writer replaces the previous version.
+"""Writers for job outputs.
 
-Outputs are Spark folders (one or more part files).  Tables meant for
+Outputs are Spark folders (one or more part files).  Text and JSON go to new
+folders only; ``write_table`` also replaces an earlier attempt at the same table,
+as replayed batches need.  Tables meant for
 re-reading are Parquet; the anomalies output is headered text; the summary is
 one JSON object.  Readers come in pairs so a job can continue from what it
 wrote, which also cuts the lineage of long plans.
@@ -14,12 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-# Text is kept as it is: outer spaces stay, and NULL differs from the empty string.
-EXACT_TEXT = {
+# Fields with quotes, commas or line breaks are quoted, and quotes in them doubled;
+# outer spaces and backslashes are plain text.
+RFC_CSV = {
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\\N",
+    "maxCharsPerColumn": "-1",
 }
+# NULL is written as \N, which keeps it apart from the empty string.  Text that
+# looks like that gets one more backslash.
+NULL_MARK = "\\N"
+LIKE_NULL_MARK = r"^\\+N\z"
 
 
 def nothing_stored(error: AnalysisException) -> bool:
@@ -37,34 +45,33 @@ def read_written_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headered delimited text with ISO dates, replacing what was there.
+    """Headered delimited text with ISO dates, in a new folder.
 
     An empty result still gets a file with the header line.
     """
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("dateFormat", "yyyy-MM-dd")
-        .options(**EXACT_TEXT)
-        .csv(path)
-    )
+    marked = {
+        f.name: F.when(F.col(f.name).rlike(LIKE_NULL_MARK), F.concat(F.lit("\\"), f.name)).otherwise(F.col(f.name))
+        for f in df.schema.fields
+        if isinstance(f.dataType, T.StringType)
+    }
+    df.withColumns(marked).write.options(header=True, dateFormat="yyyy-MM-dd", nullValue=NULL_MARK, **RFC_CSV).csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headered text back and type its columns by name."""
-    raw = spark.read.option("header", True).option("inferSchema", False).options(**EXACT_TEXT).csv(path)
+    raw = spark.read.options(header=True, inferSchema=False, multiLine=True, nullValue=NULL_MARK, **RFC_CSV).csv(path)
     cols = []
     for field in schema.fields:
-        if field.name in raw.columns:
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+        value = F.col(field.name) if field.name in raw.columns else F.lit(None)
+        if isinstance(field.dataType, T.StringType):
+            value = F.when(value.rlike(LIKE_NULL_MARK), F.substr(value, F.lit(2))).otherwise(value)
+        cols.append(value.try_cast(field.dataType).alias(field.name))
     return raw.select(*cols)
 
 
 def write_json_object(df: DataFrame, path: str) -> None:
-    """A one-row result as one JSON object (field order kept, dates ISO)."""
-    df.coalesce(1).write.mode("overwrite").option("dateFormat", "yyyy-MM-dd").option(
+    """A one-row result as one JSON object (field order kept, dates ISO), in a new folder."""
+    df.coalesce(1).write.option("dateFormat", "yyyy-MM-dd").option(
         "ignoreNullFields", False
     ).json(path)
 

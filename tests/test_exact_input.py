@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import shutil
 
 import pytest
@@ -15,7 +16,10 @@ from spendlens.streaming.daily_cost import BILLING_LINE_SCHEMA, run_daily_cost_s
 
 
 def test_written_text_keeps_spaces_null_and_empty(spark, tmp_out):
-    rows = [(" padded ",), ("",), (None,), ('quote " and, comma',), ("two\twords",)]
+    draw = random.Random(4)
+    made_up = ["".join(draw.choices('\\\\"N,\r\n é', k=draw.randint(1, 8))) for _ in range(300)]
+    plain = [" padded ", "", None, 'quote " and, comma', "two\twords", "line\nbreak", "\r\n", "\\N", "\\\\N", "N", "\\"]
+    rows = [(text,) for text in [*plain, *made_up]]
     df = spark.createDataFrame(rows, "owner string")
     sinks.write_csv(df, f"{tmp_out}/t")
     back = sinks.read_csv_typed(spark, f"{tmp_out}/t", df.schema).collect()
@@ -61,9 +65,14 @@ def test_old_files_are_read_after_a_restart(spark, tmp_out):
     assert {str(r["usage_date"]) for r in found.collect()} == {"2026-03-05", "2026-02-01"}
 
 
-def test_results_for_the_dashboard_are_written_and_replaced(spark, sf_small):
-    for query in (dataset.daily_cost_model, dataset.kpi_summary, dataset.kpi_cards, dataset.cost_trend_series, dataset.review_queue, dataset.daily_cost_current):
-        first = query(spark, sf_small).collect()
-        again = query(spark, sf_small)
-        assert again.inputFiles()
-        assert again.collect() == first or sorted(map(str, again.collect())) == sorted(map(str, first))
+WRITTEN = ("daily_cost_model", "kpi_summary", "kpi_cards", "cost_trend_series", "review_queue", "daily_cost_current",
+           "anomaly_export", "bad_row_quarantine", "backfill_merge", "rescore_after_backfill", "billing_spend_run")
+
+
+@pytest.mark.parametrize("name", WRITTEN)
+def test_a_result_still_reads_after_a_rerun(spark, sf_small, name):
+    query = getattr(dataset, name)
+    first = query(spark, sf_small)
+    again = query(spark, sf_small)
+    assert first.inputFiles() and not set(first.inputFiles()) & set(again.inputFiles())
+    assert sorted(map(str, first.collect())) == sorted(map(str, again.collect()))

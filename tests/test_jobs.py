@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spendlens.operators import reporting
 from spendlens.operators.lines import exported_before
 from spendlens.plans import backfill, dataset, incremental, job, sql_model
+from spendlens.sources import results
 from spendlens.sources.billing import read_table, type_billing
 from spendlens.streaming.daily_cost import BILLING_LINE_SCHEMA
 
@@ -30,9 +31,11 @@ def _digest(folder: str) -> str:
 def test_run_writes_everything_and_reruns_identically(spark, sf_small):
     source = os.path.join(sf_small, "billing_lines.parquet")
     before = _digest(source) if os.path.isdir(source) else hashlib.sha256(open(source, "rb").read()).hexdigest()
-    out = tempfile.mkdtemp()
-    first = job.run_billing_spend(spark, source, out).collect()
+    root = tempfile.mkdtemp()
+    earlier = job.run_billing_spend(spark, source, root)
+    first = earlier.collect()
     assert len(first) == 1
+    out = results.current_run(spark, root)
     assert sorted(os.listdir(out)) == sorted(job.OUTPUTS)
     summary_files = [f for f in os.listdir(os.path.join(out, "summary")) if f.endswith(".json")]
     assert len(summary_files) == 1
@@ -40,8 +43,11 @@ def test_run_writes_everything_and_reruns_identically(spark, sf_small):
         text = fh.read().strip()
     assert text.count("\n") == 0 and text.startswith('{"latest_date":"')
     digest = _digest(out)
-    second = job.run_billing_spend(spark, source, out).collect()
-    assert first == second and digest == _digest(out)
+    second = job.run_billing_spend(spark, source, root).collect()
+    rerun = results.current_run(spark, root)
+    assert rerun != out and first == second and digest == _digest(rerun)
+    # the first run is untouched and its result still reads
+    assert digest == _digest(out) and earlier.collect() == first
     after = hashlib.sha256(open(source, "rb").read()).hexdigest() if os.path.isfile(source) else _digest(source)
     assert before == after
     daily = spark.read.parquet(os.path.join(out, "daily_cost")).collect()
@@ -137,6 +143,7 @@ def test_written_anomaly_export_has_header_even_when_empty(spark, sf_small):
     out = tempfile.mkdtemp()
     exported = dataset.anomaly_export(spark, sf_small, out)
     assert exported.count() >= 0
+    out = results.current_run(spark, out)
     csvs = [f for f in os.listdir(out) if f.endswith(".csv")]
     with open(os.path.join(out, csvs[0])) as fh:
         assert fh.readline().strip().startswith("usage_date,owner,environment,rows_synced")
