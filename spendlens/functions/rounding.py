@@ -61,3 +61,16 @@ def r2_mean_of_cents(cents_sum: Column | str, count: Column | str) -> Column:
     """
     exact = _col(cents_sum).cast("decimal(38,0)") / _col(count).cast("decimal(38,0)")
     return (F.bround(exact, 0).cast("double") / 100.0) + F.lit(0.0)
+
+
+def micros(c: Column | str) -> Column:
+    """A money value in millionths as a long: exact sums that also keep parts of a cent.
+
+    NaN and infinite values give NULL.
+    """
+    return F.round(_col(c) * 1e6).try_cast("long")
+
+
+def micros_to_cents(c: Column | str) -> Column:
+    """Summed millionths in dollars, rounded to cents half away from zero."""
+    return F.round(_col(c) / 10000.0) / 100.0

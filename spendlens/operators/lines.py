@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import strict_iso_date, utc_date
@@ -191,6 +191,33 @@ def late_line_report(lines: DataFrame, max_lag_days: int = MAX_LAG_DAYS) -> Data
     )
 
 
+LAG_PERCENTS = (50, 90, 95, 99)
+
+
+def export_lag_profile(lines: DataFrame, max_lag_days: int = MAX_LAG_DAYS) -> DataFrame:
+    """Per connector, how many days after the usage day its lines arrive.
+
+    Percentiles are exact: the least lag that covers so many percent of the lines.
+    Lines are first counted by connector and lag, so a connector's profile comes
+    from one row per different lag, however many lines it has.
+    """
+    lag = F.datediff(utc_date("exported_at"), strict_iso_date("usage_date"))
+    counts = lines.where(F.col("connector").isNotNull() & lag.isNotNull()).groupBy("connector", lag.alias("lag")).agg(F.count(F.lit(1)).alias("n"))
+    everything = Window.partitionBy("connector")
+    reached = counts.select(
+        "*",
+        F.sum("n").over(everything).alias("lines"),
+        F.sum("n").over(everything.orderBy("lag").rowsBetween(Window.unboundedPreceding, 0)).alias("upto"),
+    )
+    return reached.groupBy("connector").agg(
+        F.sum("n").alias("line_count"),
+        F.min("lag").alias("min_lag_days"),
+        *[F.min(F.when(100 * F.col("upto") >= p * F.col("lines"), F.col("lag"))).alias(f"p{p}_lag_days") for p in LAG_PERCENTS],
+        F.max("lag").alias("max_lag_days"),
+        F.sum(F.when(F.col("lag") > max_lag_days, F.col("n")).otherwise(0)).alias("late_lines"),
+    )
+
+
 def resource_cost_rollup(lines: DataFrame) -> DataFrame:
     """All-time spend and volume per (connector, resource), straight from the lines."""
     return lines.groupBy("connector", "resource").agg(
@@ -327,6 +354,19 @@ SELECT usage_date, connector, count(*) AS late_lines, coalesce(sum(total_cost_us
 FROM l WHERE lag_days > {MAX_LAG_DAYS} GROUP BY usage_date, connector
 """
 
+EXPORT_LAG_PROFILE_SQL = f"""
+WITH t AS (
+    SELECT connector, CAST(timezone('UTC', exported_at) AS DATE)
+        - CASE WHEN regexp_full_match(usage_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+               THEN CAST(try_strptime(usage_date, '%Y-%m-%d') AS DATE) END AS lag
+    FROM billing_lines
+)
+SELECT connector, count(*) AS line_count, CAST(min(lag) AS INTEGER) AS min_lag_days,
+       {", ".join(f"CAST(quantile_disc(lag, {p / 100}) AS INTEGER) AS p{p}_lag_days" for p in LAG_PERCENTS)},
+       CAST(max(lag) AS INTEGER) AS max_lag_days, count(*) FILTER (lag > {MAX_LAG_DAYS}) AS late_lines
+FROM t WHERE connector IS NOT NULL AND lag IS NOT NULL GROUP BY connector
+"""
+
 RESOURCE_COST_ROLLUP_SQL = """
 SELECT connector, resource, count(*) AS line_count,
        coalesce(sum(CASE WHEN isnan(total_cost_usd) THEN NULL ELSE total_cost_usd END), 0.0) AS total_cost_usd,

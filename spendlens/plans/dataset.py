@@ -14,8 +14,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.operators import anomaly, catalog, feedback, forecast, generate, lines, model, reporting, teams, triage
-from spendlens.plans import backfill, incremental, job, sql_model
+from spendlens.operators import (
+    anomaly,
+    catalog,
+    feedback,
+    forecast,
+    generate,
+    history,
+    lines,
+    model,
+    reporting,
+    teams,
+    triage,
+)
+from spendlens.plans import backfill, incremental, job, ledger, sql_model
 from spendlens.session import checkpoint_dir
 from spendlens.sources import billing as billing_source
 from spendlens.sources import results, sinks
@@ -463,3 +475,29 @@ def reviewer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def connector_unit_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.connector_unit_price_drift(daily(spark, data_dir))
+
+
+def anomaly_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which resources drove each flagged day's extra cost."""
+    d = shared_daily(spark, data_dir)
+    billing = type_billing(billing_lines(spark, data_dir), "resource")
+    return history.anomaly_drivers(billing, d, anomaly.anomaly_flags(anomaly.anomaly_scoring(d)))
+
+
+def cost_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.cost_level_shifts(daily(spark, data_dir))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.forecast_backtest(shared_daily(spark, data_dir))
+
+
+def export_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.export_lag_profile(billing_lines(spark, data_dir))
+
+
+def month_end_chargeback(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Books all deliveries in a ledger (a new one unless ``ledger_dir`` names it) and returns its charges."""
+    root = ledger_dir or results.new_run(_output_dir(spark, "month_end_chargeback", None, data_dir))
+    booked = ledger.book_charges(spark, billing_lines(spark, data_dir), read_table(spark, data_dir, "owner_teams"), root)
+    return booked.select("booking_month", "usage_month", "cost_center", "amount_usd")

@@ -29,11 +29,13 @@ SQL_MODULES = (
     "spendlens.operators.catalog",
     "spendlens.operators.teams",
     "spendlens.operators.feedback",
+    "spendlens.operators.history",
+    "spendlens.operators.chargeback",
 )
 HELPERS = {"billing_lines", "typed_billing", "daily", "scored"}
 # Queries whose values are compared exactly apart from fits and unit costs.
 LOOSE = {"spend_forecast", "connector_forecast", "owner_forecast", "linear_trend_fit", "forecast_path",
-         "budget_breach_forecast"}
+         "budget_breach_forecast", "forecast_backtest"}
 
 
 def _registry():
