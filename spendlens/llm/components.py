@@ -15,7 +15,7 @@ from spendlens.llm.storage import written
 
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("low").alias("node"), F.col("node").alias("low")))
-    lowest = both.groupBy("node").agg(F.least(F.min("low"), F.col("node")).alias("root"))
+    lowest = written(both.groupBy("node").agg(F.least(F.min("low"), F.col("node")).alias("root")), "lowest")
     return (
         both.join(lowest, "node")
         .where(F.col("low") > F.col("node"))
@@ -25,7 +25,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    lowest = links.groupBy("node").agg(F.min("low").alias("root"))
+    lowest = written(links.groupBy("node").agg(F.min("low").alias("root")), "lowest")
     moved = links.join(lowest, "node").select(F.col("low").alias("node"), F.col("root").alias("low"))
     return (
         moved.where(F.col("node") != F.col("low"))
@@ -49,7 +49,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     links = written(links.distinct(), "links")
     state = _state(links)
     while state[0]:
-        links = written(_small_star(_large_star(links)), "links")
+        links = written(_small_star(written(_large_star(links), "links")), "links")
         before, state = state, _state(links)
         if before == state:
             break

@@ -5,8 +5,7 @@ and a fast Hadamard transform) and assigns them to the nearest signed axis.
 A query visits, in every table, the axes nearest to it; all vectors found there
 are compared with it exactly.  How many tables and axes that takes is measured:
 some queries are first compared with every vector, which shows how far from
-them their true neighbours lie.  Where hashing saves nothing, all queries are
-compared with all vectors.
+them their true neighbours lie.
 
 A long vector can have a large inner product at a wide angle.  Vectors are
 therefore hashed in ranges of length, each a factor of two wide, and every query
@@ -30,8 +29,6 @@ from spendlens.llm.storage import written
 TABLES = 16
 #: Queries whose true neighbours are looked up to choose tables and axes.
 SAMPLE = 256
-#: Up to so many pairs of a query and a vector, comparing them all takes less than choosing.
-FEW_PAIRS = 10**9
 #: Storing and sending a vector takes as long as so many comparisons.
 COPY = 500
 #: Bucket of the vectors that every query is compared with, and the least number of its blocks.
@@ -73,11 +70,11 @@ def neighbour_ranks(queries: np.ndarray, neighbours: np.ndarray, of_query: np.nd
 
 
 def cheapest_plan(ranks: np.ndarray, of_query: np.ndarray, axes: int, rows: int, queries: int, ranges: int, least_recall: float) -> tuple[int, int]:
-    """Tables, and axes visited in each, that find the neighbours with the least work; no tables if comparing all pairs takes less.
+    """Tables, and axes visited in each, that find the neighbours with the least work.
 
     The recall over the sampled queries must exceed ``least_recall`` by two standard errors.
     """
-    best = (rows * queries + COPY * (rows + queries), 0, 0)
+    best = (math.inf, 1, axes)  # visiting every axis of one table misses nothing
     of_each = np.bincount(of_query)
     asked = of_each > 0
 
@@ -143,7 +140,6 @@ def nearest_neighbours(
     vector_col: str = "embedding",
     least_recall: float = 0.9,
     tables: int = TABLES,
-    few_pairs: int = FEW_PAIRS,
     seed: int = 42,
 ) -> DataFrame:
     """Search all vectors for the nearest of every row that ``is_query`` selects.
@@ -153,8 +149,7 @@ def nearest_neighbours(
     null, all zero or hold a null or non-finite component, take no part.
     Shorter vectors count as padded with zeros.  Of rows that share an id, the
     best score counts, and none is a neighbour of its own id.  At least the part
-    ``least_recall`` of the true neighbours is found, and all of them in ranges of
-    length with at most ``few_pairs`` pairs of a query and a vector.
+    ``least_recall`` of the true neighbours is found.
     """
     value = F.col(vector_col)
     usable = (
@@ -171,7 +166,7 @@ def nearest_neighbours(
     # At most one row for each binary exponent of a number.
     ranges = clean.groupBy("range").agg(F.count("id").alias("rows"), F.count_if("asks").alias("asks"), F.max(F.size("vector")).alias("width")).collect()
     asking, width = sum(r["asks"] for r in ranges), max((r["width"] for r in ranges), default=1)
-    large = {r["range"]: r["rows"] for r in ranges if r["rows"] * asking > few_pairs}
+    sizes = {r["range"]: r["rows"] for r in ranges if asking}
     padded = 1 << (width - 1).bit_length()
 
     def matrix(column: Iterable, columns: int) -> np.ndarray:
@@ -199,11 +194,10 @@ def nearest_neighbours(
         true = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest).select("query", "range", "vector").toPandas()
         of_query = pd.Index(sample_ids).get_indexer(true["query"])
         ranks = neighbour_ranks(queries, matrix(true["vector"], padded), of_query, tables, seed)
-        ranks[~true["range"].isin(large)] = 0
-        return cheapest_plan(ranks, of_query, 2 * padded, sum(large.values()), asking, len(large), least_recall)
+        return cheapest_plan(ranks, of_query, 2 * padded, sum(sizes.values()), asking, len(sizes), least_recall)
 
-    used, probes = plan() if large else (0, 0)
-    hashed_ranges = sorted(large) if used else []
+    used, probes = plan() if sizes else (0, 0)
+    hashed_ranges = sorted(sizes)
 
     def hashed(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -91,7 +91,7 @@ def disclosing_terms(docs: DataFrame, text_col: str = "text", least_contexts: in
     docs = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
     groups = copy_groups(docs)
     total = max(groups.where("text_key = copies").count(), 1)
-    terms_of = lambda text: F.explode(F.filter(F.array_distinct(F.split(F.lower(text), _WORD_END)), lambda t: F.length(t) >= 3)).alias("term")
+    terms_of = lambda text: F.explode(F.filter(F.array_distinct(F.split(F.lower(text), _WORD_END)), lambda t: t != "")).alias("term")
 
     entity = F.explode(F.concat(*[spans.labelled(k, F.lit(k)) for k in KINDS]))
     near = with_personal_data(docs).select("text_key", entity.alias("e")).select("text_key", F.concat_ws(":", "e.label", F.lower("e.found")).alias("entity"))
@@ -154,16 +154,33 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def _redacted(labels: dict[str, str]) -> Column:
-    each = [spans.labelled(k, F.lit(v)) for k, v in labels.items()]
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
+    """The body with every span replaced by its label; of overlapping spans the first counts.
 
-    def replace(so_far: Column, span: Column) -> Column:
-        kept = F.substr(F.col("body"), (so_far["at"] + 1).cast("int"), F.greatest(span["start"] - so_far["at"], F.lit(0)).cast("int"))
-        label = F.when(span["start"] >= so_far["at"], span["label"]).otherwise("")
-        return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), F.concat(so_far["parts"], F.array(kept, label)).alias("parts"))
+    Blocks of spans are handled on the part of the text that they cover, so that
+    a long text is not cut from its start for each span.
+    """
+    found = F.array_sort(F.concat(*[spans.labelled(k, F.lit(v)) for k, v in labels.items()]))
+    start = lambda at: F.struct(at.alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def redact(so_far: Column, block: Column) -> Column:
+        base = so_far["at"]
+        end = F.greatest(base, F.coalesce(F.array_max(F.transform(block, lambda s: s["end"])), base))
+        covered = F.substr(F.col("body"), (base + 1).cast("int"), (end - base).cast("int"))
+
+        def replace(text: Column) -> Column:
+            def add(state: Column, span: Column) -> Column:
+                kept = F.substr(text, (state["at"] - base + 1).cast("int"), F.greatest(span["start"] - state["at"], F.lit(0)).cast("int"))
+                label = F.when(span["start"] >= state["at"], span["label"]).otherwise("")
+                return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["parts"], F.array(kept, label)).alias("parts"))
+
+            return F.array_join(F.aggregate(block, start(base), add)["parts"], "")
+
+        # A list of one binds the covered text, which is then cut once.
+        replaced = F.transform(F.array(covered), replace)
+        return F.struct(end.alias("at"), F.concat(so_far["parts"], replaced).alias("parts"))
 
-    end = lambda state: F.concat(F.array_join(state["parts"], ""), F.substr(F.col("body"), (state["at"] + 1).cast("int")))
-    return F.aggregate(F.array_sort(F.concat(*each)), start, replace, end)
+    finish = lambda state: F.concat(F.array_join(state["parts"], ""), F.substr(F.col("body"), (state["at"] + 1).cast("int")))
+    return F.aggregate(spans.in_blocks(found), start(F.lit(0).cast("long")), redact, finish)
 
 
 def sanitise(docs: DataFrame) -> DataFrame:

@@ -11,26 +11,43 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPANS = "array<struct<start:bigint,end:bigint,found:string>>"
+#: Items of a list that are handled together.
+BLOCK = 512
 
 
 def places(text: Column, pattern: Column | str, matches: Column) -> Column:
     """Start, end and text of every match, in order; ``matches`` are the matched texts.
 
-    The text between two matches gives their distance, so the places follow
-    from adding lengths.
+    The text between two matches gives their distance, so the places follow from
+    adding lengths.  Lists are built in blocks, since each addition copies the
+    list: the work then grows with the number of matches, not with its square.
     """
-    none = F.array().cast(SPANS)
     between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches))
-    start = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
+    pairs = F.zip_with(between, matches, lambda gap, found: F.struct(F.length(gap).alias("gap"), found.alias("found")))
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("spans"))
+    blocks_start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks"))
 
     def add(so_far: Column, pair: Column) -> Column:
-        first = so_far["at"] + F.length(pair["gap"])
+        first = so_far["at"] + pair["gap"]
         end = first + F.length(pair["found"])
         span = F.struct(first.alias("start"), end.alias("end"), pair["found"].alias("found"))
         return F.struct(end.alias("at"), F.array_append(so_far["spans"], span).alias("spans"))
 
-    pairs = F.zip_with(between, matches, lambda gap, found: F.struct(gap.alias("gap"), found.alias("found")))
-    return F.when(F.size(matches) > 0, F.aggregate(pairs, start, add)["spans"]).otherwise(none)
+    def moved(block: Column, by: Column) -> Column:
+        return F.transform(block["spans"], lambda s: F.struct((s["start"] + by).alias("start"), (s["end"] + by).alias("end"), s["found"].alias("found")))
+
+    def join(so_far: Column, block: Column) -> Column:
+        return F.struct((so_far["at"] + block["at"]).alias("at"), F.array_append(so_far["blocks"], moved(block, so_far["at"])).alias("blocks"))
+
+    placed = F.aggregate(F.transform(in_blocks(pairs), lambda part: F.aggregate(part, start, add)), blocks_start, join)
+    return F.when(F.size(matches) > 0, F.flatten(placed["blocks"])).otherwise(F.array().cast(SPANS))
+
+
+def in_blocks(items: Column) -> Column:
+    """A list cut into lists of at most ``BLOCK`` items."""
+    # The list is bound once, so that it is not worked out anew for every block.
+    cut = lambda whole: F.transform(F.sequence(F.lit(1), F.size(whole), F.lit(BLOCK)), lambda first: F.slice(whole, first, F.lit(BLOCK)))
+    return F.flatten(F.transform(F.array(items), lambda whole: F.when(F.size(whole) > 0, cut(whole)).otherwise(F.array(whole))))
 
 
 def all_matches(text: Column, pattern: Column | str) -> Column:

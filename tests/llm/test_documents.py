@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -174,6 +175,52 @@ def test_personal_data_and_the_terms_that_reveal_it(spark):
     assert clean[50]["text"] == other[44] and clean[208]["text"] is None and clean[206]["n_chars"] == len(clean[206]["text"])
 
 
+#: The rules for each kind, written as plainly as possible.
+PLAIN = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda found, digits: True),
+    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda found, digits: max(map(int, found.split("."))) <= 255),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda found, digits: 16 <= len(digits) <= 19 and _luhn(digits)),
+    "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found, digits: 8 <= len(digits) <= 15),
+}
+
+
+def _luhn(digits: str) -> bool:
+    return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+
+def test_spans_equal_a_plain_search_and_their_replacement(spark):
+    draw = random.Random(12)
+    parts = ["a", "b_", "@", "@", ".", ".", "-", " ", " ", "+", "(", ")", "7", "25", "4111 1111 1111 1111", "10.2.3.4", "x@y.zz", "é", "\n"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(1, 80))) for _ in range(400)]
+    texts.append("".join(draw.choices(parts, k=30_000)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = pii.with_personal_data(docs)
+    labels = {k: f"<{k}>" for k in PLAIN}
+    for row in found.select("*", pii._redacted(labels).alias("clean")).collect():
+        every = []
+        for kind, (pattern, genuine) in PLAIN.items():
+            spans = [(m.start(), m.end()) for m in re.finditer(pattern, row["text"]) if genuine(m[0], re.sub("[^0-9]", "", m[0]))]
+            assert [(s["start"], s["end"]) for s in row[kind]] == spans, (kind, row["text"])
+            every += [(start, end, labels[kind]) for start, end in spans]
+        clean, at = "", 0
+        for start, end, label in sorted(every):
+            clean += row["text"][at:start] + (label if start >= at else "")
+            at = max(at, end)
+        assert row["clean"] == clean + row["text"][at:]
+
+
+def test_a_text_of_many_numbers_takes_seconds(spark):
+    text = " ".join(str(10 + i % 90) for i in range(400_000)) + " 10.0.0.1"
+    start = time.monotonic()
+    row = pii.with_personal_data(spark.createDataFrame([(text,)], "text string")).select("card", "ip").first()
+    assert not row["card"] and row["ip"][0]["end"] == len(text) and time.monotonic() - start < 60
+
+
+def test_short_names_count_as_terms(spark):
+    draw = random.Random(7)
+    assert {"ng", "王伟"} <= _revealing(spark, [f"Ng 王伟 {_text(draw, 40)} jo.q@post.example.org" for _ in range(6)])
+
+
 def _revealing(spark, texts: list[str]) -> set[str]:
     draw = random.Random(9)
     docs = spark.createDataFrame([(t,) for t in [*texts, *(_text(draw, 60) for _ in range(300))]], "text string")

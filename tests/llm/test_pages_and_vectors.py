@@ -94,7 +94,7 @@ def test_tables_and_axes_follow_from_the_measured_recall(spark, monkeypatch):
     plans, choose = [], neighbours.cheapest_plan
     monkeypatch.setattr(neighbours, "COPY", 0)
     monkeypatch.setattr(neighbours, "cheapest_plan", lambda *a: plans.append(choose(*a)) or plans[-1])
-    assert _recall(spark, vectors, few_pairs=0)[0] >= 0.9
+    assert _recall(spark, vectors)[0] >= 0.9
     assert plans[0][0] > 0 and plans[0][0] * plans[0][1] < 64
 
 
@@ -102,12 +102,11 @@ def test_one_long_vector_does_not_hide_the_others(spark, monkeypatch):
     draw = np.random.default_rng(3)
     vectors = np.repeat(draw.normal(size=(100, 32)), 40, axis=0) + 0.3 * draw.normal(size=(4000, 32))
     vectors[7] *= 50
-    assert _recall(spark, vectors) == (1.0, 20)
     monkeypatch.setattr(neighbours, "COPY", 0)
-    recall, fewest = _recall(spark, vectors, few_pairs=10_000)
+    recall, fewest = _recall(spark, vectors)
     assert recall >= 0.9 and fewest == 20
 
 
 def test_queries_with_too_few_neighbours_search_everything(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "cheapest_plan", lambda *a: (1, 1))
-    assert _recall(spark, np.random.default_rng(4).normal(size=(1000, 32)), few_pairs=0)[1] == 20
+    assert _recall(spark, np.random.default_rng(4).normal(size=(1000, 32)))[1] == 20
