@@ -28,7 +28,8 @@ _TAG = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[A-Za-z][a-z]*")
 #: Elements whose content is never shown as text of the page.
-_HIDDEN = frozenset("script style title textarea template iframe noembed noframes".split())
+_HIDDEN = frozenset("script style title textarea template iframe noembed noframes noscript".split())
+_UNSEEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none""", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = frozenset(
     "html head body article main section nav header footer aside form div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody "
@@ -44,6 +45,8 @@ _OUTSIDE_WORDS = frozenset(
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 _INSIDE_WORDS = frozenset("article content entry main post story".split())
+#: Beside these, a word tells how a block is laid out and not what it is, as in ``with-sidebar``.
+_STATE_WORDS = frozenset("closed disabled enabled has is no open with without".split())
 
 
 @dataclass
@@ -52,17 +55,19 @@ class Block:
 
     parent: int
     tag: str
-    outside: bool
-    inside: bool
+    names: frozenset[str] = frozenset()
+    unseen: bool = False
     chars: int = 0
     linked: int = 0
+    outside: bool = False
+    inside: str = ""
 
 
 @dataclass
 class Page:
     """Blocks in page order (parents first) and pieces of text with their block."""
 
-    blocks: list[Block] = field(default_factory=lambda: [Block(-1, "html", False, False)])
+    blocks: list[Block] = field(default_factory=lambda: [Block(-1, "html")])
     texts: list[tuple[int, str]] = field(default_factory=list)
 
 
@@ -114,19 +119,60 @@ def parse(source: str | None) -> Page:
                 if tag == "hr":
                     continue
                 parent = open_tags[-1][1]
-                names = {w.lower() for n in _NAMES.findall(found[3]) for w in _WORD.findall("".join(n))} if found[3] else ()
-                outside = page.blocks[parent].outside or tag in _OUTSIDE_TAGS or not _OUTSIDE_WORDS.isdisjoint(names)
-                inside = page.blocks[parent].inside or tag in ("article", "main") or not _INSIDE_WORDS.isdisjoint(names)
-                page.blocks.append(Block(parent, tag, outside, inside))
+                page.blocks.append(Block(parent, tag, *(_described(found[3]) if found[3] else ())))
                 open_tags.append((tag, len(page.blocks) - 1))
             elif not found[3].endswith("/"):
                 links += tag == "a"
                 open_tags.append((tag, open_tags[-1][1]))
     add(source[at:])
     close_text()
+    _place(page.blocks)
     return page
 
 
+def _described(attributes: str) -> tuple[frozenset[str], bool]:
+    """The words that name a block, and whether it is hidden."""
+    names = set()
+    for found in _NAMES.findall(attributes):
+        for name in "".join(found).split():
+            words = {w.lower() for w in _WORD.findall(name)}
+            if words.isdisjoint(_STATE_WORDS):
+                names |= words
+    return frozenset(names), bool(_UNSEEN.search(attributes))
+
+
+def _place(blocks: list[Block]) -> None:
+    """Tell which blocks lie in surroundings, and which in what the page marks as its article.
+
+    A block named like surroundings is none if it holds an article or, unless its
+    tag says so too, a first-level heading: then it wraps the page.  The article
+    is marked by an element of that name, else by the main element, else by a
+    name, whichever comes first and holds a third of the page's plain text.
+    """
+    holds = [0] * len(blocks)  # 1: a first-level heading, 2: an article
+    plain = [b.chars - b.linked for b in blocks]
+    named = [b.tag not in ("article", "main") and b.tag in _OUTSIDE_TAGS or not _OUTSIDE_WORDS.isdisjoint(b.names) for b in blocks]
+    for i in range(len(blocks) - 1, 0, -1):
+        block = blocks[i]
+        own = 2 if block.tag in ("article", "main") and not named[i] else int(block.tag == "h1")
+        holds[block.parent] = max(holds[block.parent], holds[i], own)
+        plain[block.parent] += plain[i]
+    for i, block in enumerate(blocks):
+        wraps = holds[i] == 2 or holds[i] == 1 and (block.tag == "form" or block.tag not in _OUTSIDE_TAGS)
+        block.outside = block.unseen or named[i] and not wraps or i > 0 and blocks[block.parent].outside
+    for marks in (lambda b: b.tag == "article", lambda b: b.tag == "main", lambda b: not _INSIDE_WORDS.isdisjoint(b.names)):
+        within = [False] * len(blocks)
+        held = 0
+        for i, block in enumerate(blocks):
+            above = i > 0 and within[block.parent]
+            within[i] = above or marks(block) and not block.outside
+            held += plain[i] if within[i] and not above else 0
+        if held and 3 * held >= plain[0]:
+            for block, inside in zip(blocks, within, strict=True):
+                block.inside = "within" if inside else "beside"
+            return
+
+
 def _signs(block: Block) -> tuple:
     share = block.linked / block.chars if block.chars else 0
     return (
@@ -139,9 +185,9 @@ def _signs(block: Block) -> tuple:
 
 
 #: Part of all blocks that is added to each count: the higher, the less a sign can say alone.
-_SMOOTHING = {"tag": 0.02, "outside": 1e-5, "inside": 0.2, "links": 0.05, "length": 0.1}
-#: Counts that hold before any page is seen: named surroundings are not content.
-_PRIOR = Counter({("sign", "outside", "True", 0): 40, ("sign", "outside", "False", 1): 40, ("edge", "", "0", 0): 20, ("edge", "", "1", 1): 20, ("edge", "", "0", 1): 5, ("edge", "", "1", 0): 1})
+_SMOOTHING = {"tag": 0.02, "outside": 1e-5, "inside": 0.002, "links": 0.05, "length": 0.1}
+#: Counts that hold before any page is seen: named surroundings are not content, nor is what lies beside a marked article.
+_PRIOR = Counter({("sign", "outside", "True", 0): 40, ("sign", "outside", "False", 0): 20, ("sign", "outside", "False", 1): 40, ("sign", "inside", "beside", 0): 40, ("sign", "inside", "within", 1): 40, ("edge", "", "0", 0): 20, ("edge", "", "1", 1): 20, ("edge", "", "0", 1): 5, ("edge", "", "1", 0): 1})
 
 
 def count_labels(page: Page) -> Counter:
@@ -153,7 +199,7 @@ def count_labels(page: Page) -> Counter:
     labels: list[int] = []
     for number, block in enumerate(page.blocks):
         within = marked[number] or (block.parent >= 0 and labels[block.parent] == 1)
-        labels.append(int(within and not block.outside))
+        labels.append(int(within))
         counts.update(("sign", name, str(value), labels[-1]) for name, value in _signs(block))
         if block.parent >= 0:
             counts["edge", "", str(labels[block.parent]), labels[-1]] += 1

@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_CHARACTER = re.compile(r"[^\W\d_]")
+#: Part of its n-grams that a text's own language knows at least.
+LEAST_KNOWN = 0.2
 _FACTORS = np.array([2654435761, 2246822519, 3266489917], dtype=np.uint32)
 _CHUNK = 1 << 20
 
@@ -64,9 +66,10 @@ class LanguageFilter:
             out = out & self.slots[(found * factor) >> shift]
         return out
 
-    def identify(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.languages or not _LETTER.search(text):
-            return UNDETERMINED, 0.0
+    def identify(self, text: str | None) -> tuple[str, float, float]:
+        """The language, its part of its own and the runner-up's genuine hits, and the part of all n-grams that it knows."""
+        if not text or not self.languages or not any(c[0].isalpha() for c in _WORD_CHARACTER.finditer(text)):
+            return UNDETERMINED, 0.0, 0.0
         hits, total = np.zeros(len(self.languages)), 0
         for found in grams(text):
             masks = self.masks(found)
@@ -79,7 +82,7 @@ class LanguageFilter:
         genuine = np.maximum(0, (hits / max(total, 1) - self.false_rate) / np.maximum(1 - self.false_rate, 1e-9))
         best = int(np.argmax(genuine))
         rest = np.delete(genuine, best).max(initial=0.0)
-        return self.languages[best], float(genuine[best] / (genuine[best] + rest)) if genuine[best] else 0.0
+        return self.languages[best], float(genuine[best] / (genuine[best] + rest)) if genuine[best] else 0.0, float(genuine[best])
 
 
 _WITH_BIT = [np.flatnonzero(np.arange(256) >> b & 1) for b in range(8)]
@@ -128,13 +131,13 @@ def train(
 
 
 def predictor(spark: SparkSession, learned: LanguageFilter) -> Callable[[str], Column]:
-    """A function of a text column that gives ``lang_pred`` and ``score`` as one struct."""
+    """A function of a text column that gives ``lang_pred``, ``score`` and ``known`` as one struct."""
     shared = spark.sparkContext.broadcast(learned)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, known double")
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for part in texts:
-            yield pd.DataFrame([shared.value.identify(t) for t in part], columns=["lang_pred", "score"])
+            yield pd.DataFrame([shared.value.identify(t) for t in part], columns=["lang_pred", "score", "known"])
 
     return predict
 
@@ -151,11 +154,12 @@ def identify(docs: DataFrame, learned: LanguageFilter, text_col: str = "text") -
     return found.withColumns({"lang_pred": F.col("__found.lang_pred"), "score": F.col("__found.score")}).drop("__found")
 
 
-def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """Leave out documents that are not clearly in any language that the labelled ones have.
+def keep_identified(docs: DataFrame, least_known: float = LEAST_KNOWN) -> DataFrame:
+    """Leave out documents that are not in any language that the labelled ones have.
 
-    Learns from ``docs`` itself.  Columns are unchanged.
+    The best language must know at least the part ``least_known`` of a text's
+    n-grams.  Learns from ``docs`` itself.  Columns are unchanged.
     """
     found = docs.withColumn("__found", predictor(docs.sparkSession, train(docs, F.col("doc_id")))("text"))
-    clear = (F.col("__found.lang_pred") != UNDETERMINED) & (F.col("__found.score") >= least_score)
+    clear = (F.col("__found.lang_pred") != UNDETERMINED) & (F.col("__found.known") >= least_known)
     return found.where(clear).drop("__found")

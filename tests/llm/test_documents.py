@@ -113,6 +113,8 @@ def test_packing_gives_every_token_back(docs):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    marked = docs.limit(2).select(*[F.lit(v).alias(c) for c, v in (("doc_id", 700), ("text", "a <|endoftext|> b<|EndOfText|>c. <|startoftext|>!"))])
+    docs = docs.select("doc_id", "text").unionByName(marked.limit(1))
     packed = packing.pack_documents(docs.where("doc_id != 3"), longest=256).collect()
     texts = {r["doc_id"]: r["text"] or "" for r in docs.where("doc_id != 3").collect()}
     ids: dict[int, list[int]] = {k: [] for k in texts}
@@ -127,12 +129,13 @@ def test_languages_are_told_apart(spark):
     draw = random.Random(3)
     letters = {"aa": "abcde", "bb": "cdefg", "cc": "éèàùß"}
     rows = [(i, " ".join("".join(draw.choices(letters[k], k=4)) for _ in range(60)), k) for i, k in enumerate(list(letters) * 40)]
-    docs = spark.createDataFrame([*rows, (900, None, "aa"), (901, "12 34 !!", None), (None, "", None)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([*rows, (900, None, "aa"), (901, "12 34 ½²①!!", None), (None, "", None)], "doc_id long, text string, lang string")
     learned = language.train(docs.where("doc_id % 4 != 2"), F.col("doc_id"))
     found = language.identify(docs, learned).collect()
     assert all(r["lang_pred"] == r["lang"] for r in found if r["doc_id"] is not None and r["doc_id"] < 900)
     assert [r["lang_pred"] for r in found if r["doc_id"] is None or r["doc_id"] >= 900] == ["und"] * 3
-    assert language.keep_identified(docs).count() == len(rows)
+    other = spark.createDataFrame([(950, " ".join("".join(draw.choices("qrstuv", k=4)) for _ in range(60)), None)], docs.schema)
+    assert language.keep_identified(docs.union(other)).count() == len(rows)
 
 
 def test_any_number_of_languages_is_told_apart(spark):

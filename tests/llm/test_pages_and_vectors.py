@@ -31,6 +31,29 @@ def test_main_text_leaves_out_the_surroundings(spark):
     assert model.text("<main><p>Text.</p><aside><p>Side.</p></aside><div class='comments'><p>Nice!</p></div></main>") == "Text."
 
 
+LAYOUTS = [
+    "<div class='layout with-sidebar'>{}</div>",
+    "<div class='content no-sidebar'>{}</div>",
+    "<form id=aspnetForm>{}</form>",
+    "<div id=page class='has-banner comments-open'>{}</div>",
+    "{}<div class=rail><h3>More</h3><p>Unlisted box with some words.</p><p>Another one.</p></div>",
+    "{}<noscript><p>Please enable scripts.</p></noscript><div hidden><p>Unseen text.</p></div><p style='display: none'>Nor this.</p>",
+    "{}<div id=comments>" + "<article class=comment><p>A reader wrote this long remark about it.</p></article>" * 30 + "</div>",
+]
+
+
+def test_layouts_keep_their_article_and_leave_out_the_rest(spark):
+    pages = spark.createDataFrame([(i, ARTICLE) for i in range(20)], "page_id long, html string")
+    article = "<nav><a href=x>Home</a></nav><article class='post comments-open'><h1>Title</h1><p>First part of it.</p><p>Second part of it.</p></article><footer>(c)</footer>"
+    unmarked = article.replace("article", "div")
+    for model in (html_text.train(pages), html_text.train(pages.where("false"))):
+        for layout in LAYOUTS:
+            assert model.text(f"<html><body>{layout.format(article)}</body></html>") == "Title\nFirst part of it.\nSecond part of it.", layout
+        for layout in LAYOUTS[:4]:
+            assert model.text(f"<html><body>{layout.format(unmarked)}</body></html>") == "Title\nFirst part of it.\nSecond part of it.", layout
+    assert html_text.extract(pages.where("false"), html_text.train(pages)).count() == 0
+
+
 def test_marginals_equal_the_sum_over_all_labelings():
     model = html_text.ContentModel(html_text.count_labels(html_text.parse(ARTICLE)))
     page = html_text.parse("<div><p>some text</p><ul><li>a</li></ul></div>")
