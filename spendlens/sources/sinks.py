@@ -10,6 +10,8 @@ wrote, which also cuts the lineage of long plans.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +42,13 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def new_table(df: DataFrame, folder: str) -> DataFrame:
+    """Write an intermediate table once, to a new folder under ``folder``, and read it back."""
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_written_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
