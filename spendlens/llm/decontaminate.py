@@ -138,22 +138,23 @@ def phrase_places(terms: list[bytes], lists: dict[bytes, np.ndarray]) -> np.ndar
     return found
 
 
-def proximity_places(terms: list[bytes], lists: dict[bytes, np.ndarray], rarest: int, within: int) -> np.ndarray:
-    """Where the ``rarest`` rarest distinct terms all stand within ``within`` words of the rarest one."""
-    order = sorted(set(terms), key=lambda t: (len(lists.get(t, ())), t))[:rarest]
-    if not order or order[0] not in lists or any(t not in lists for t in order):
+def proximity_places(terms: list[bytes], lists: dict[bytes, np.ndarray], starts: np.ndarray, within: int) -> np.ndarray:
+    """Where the first of ``terms`` has all others within ``within`` words, in the same document."""
+    if not terms or any(t not in lists for t in terms):
         return np.empty(0, np.int64)
-    found = lists[order[0]].astype(np.int64)
-    for term in order[1:]:
-        places = lists[term]
-        found = found[np.searchsorted(places, found + within, "right") > np.searchsorted(places, found - within)]
+    found = lists[terms[0]].astype(np.int64)
+    limits = np.append(starts.astype(np.int64), np.iinfo(np.int64).max)
+    for term in terms[1:]:
+        of, places = np.searchsorted(starts, found, "right"), lists[term]
+        low, high = np.maximum(found - within, limits[of - 1]), np.minimum(found + within, limits[of] - 1)
+        found = found[np.searchsorted(places, high, "right") > np.searchsorted(places, low)]
     return found
 
 
-def _matches(items: Iterable[tuple[object, list[bytes]]], lists: dict[bytes, np.ndarray], starts: np.ndarray, window: int, rarest: int, within: int) -> Iterator[tuple]:
+def _matches(items: Iterable[tuple[object, list[bytes], list[bytes]]], lists: dict[bytes, np.ndarray], starts: np.ndarray, window: int, within: int) -> Iterator[tuple]:
     """(item, kind, document's place, first word, word after the last) of every match in one shard."""
     of = lambda places: np.searchsorted(starts, places, "right") - 1
-    for item, terms in items:
+    for item, terms, rare in items:
         size = min(window, len(terms))
         hits = [phrase_places(terms[i : i + size], lists) for i in range(len(terms) - size + 1)]
         hits = np.unique(np.concatenate(hits))
@@ -163,11 +164,10 @@ def _matches(items: Iterable[tuple[object, list[bytes]]], lists: dict[bytes, np.
             last = np.append(hits[:-1][new[1:]], hits[-1]) + size
             for doc, first, end in zip(docs[new], hits[new], last, strict=True):
                 yield item, "phrase", int(starts[doc]), int(first - starts[doc]), int(end - starts[doc])
-        if rarest:
-            near = proximity_places(terms, lists, rarest, within)
-            docs, first = np.unique(of(near), return_index=True)
-            for doc, place in zip(docs, near[first], strict=True):
-                yield item, "proximity", int(starts[doc]), int(place - starts[doc]), int(place - starts[doc]) + 1
+        near = proximity_places(rare, lists, starts, within)
+        docs, first = np.unique(of(near), return_index=True)
+        for doc, place in zip(docs, near[first], strict=True):
+            yield item, "proximity", int(starts[doc]), int(place - starts[doc]), int(place - starts[doc]) + 1
 
 
 def find_passages(
@@ -183,8 +183,11 @@ def find_passages(
 
     An exact match is any run of ``window`` words of a test item (all its words
     if it has fewer); overlapping and adjoining runs are joined into one row.
-    With ``rarest`` above 0, documents in which that many of the item's rarest
-    terms stand within ``within`` words of the rarest one are returned too.
+    With ``rarest`` above 0, documents in which the item's ``rarest`` rarest
+    terms all stand within ``within`` words of the rarest one are returned too,
+    in any order.  Terms are ranked by their count in the whole index (then by
+    their bytes); those that it lacks do not count, and an item with fewer
+    others has no such match.
     Returns ``shard``, ``place`` (the document, as in ``indexed_documents``),
     ``item_id``, ``kind`` (phrase or proximity) and the words ``first`` to
     ``end`` (exclusive) of the document.  Items without words match nothing.
@@ -222,51 +225,75 @@ def find_passages(
         .groupBy("item_id", "block", "terms")
         .agg(ranked.alias("ranked"))
         .withColumn("by_place", by_place)
-        .select("item_id", "block", "terms", F.explode(F.array_distinct(rarest_of_runs)).alias("term"))
+        .withColumn("rare", F.transform(F.slice(F.array_sort(F.array_distinct(F.filter("by_place", lambda x: x["total"] > 0))), 1, rarest), lambda x: x["term"]))
+        .withColumn("rare", F.when(F.size("rare") == rarest, F.col("rare")).otherwise(F.array().cast("array<binary>")))
+        .select("item_id", "block", "terms", "rare", F.explode(F.array_union(rarest_of_runs, F.slice("rare", 1, 1))).alias("term"))
+    )
+    sought = written(
+        anchors.join(wanted.select("shard", "block", "term"), ["block", "term"]).select("shard", "block", "item_id", "terms", "rare").distinct(),
+        "test-shards",
     )
-    sought = anchors.join(wanted.select("shard", "block", "term"), ["block", "term"]).select("shard", "block", "item_id", "terms").distinct()
 
     def search(postings: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         lists = dict(zip(postings["term"], postings["places"], strict=True))
         found = []
         if len(asked):
             starts = lists.pop(DOCUMENTS)
-            texts = ((i, list(t)) for i, t in zip(asked["item_id"], asked["terms"], strict=True))
-            found = [(postings["shard"].iloc[0], *m) for m in _matches(texts, lists, starts, window, rarest, within)]
+            texts = ((i, list(t), list(r)) for i, t, r in zip(asked["item_id"], asked["terms"], asked["rare"], strict=True))
+            found = [(postings["shard"].iloc[0], *m) for m in _matches(texts, lists, starts, window, within)]
         return pd.DataFrame(found, columns=["shard", "item_id", "kind", "place", "first", "end"])
 
     return (
         wanted.unionByName(begins)
+        .join(sought.select("shard", "block").distinct(), ["shard", "block"], "left_semi")
         .groupBy("shard", "block")
         .cogroup(sought.groupBy("shard", "block"))
         .applyInPandas(search, f"shard long, item_id {kind}, kind string, place int, first long, end long")
     )
 
 
-def contamination(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13) -> DataFrame:
+def contamination(
+    docs: DataFrame,
+    tests: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    window: int = 13,
+    rarest: int = 0,
+    within: int = 26,
+) -> DataFrame:
     """How much of every document consists of test passages.
 
     Returns one row per document: ``id_col``, ``n_words``, ``n_hit`` (words
     inside an exact match), ``items`` (ids of the matched test items as sorted
-    strings) and ``contaminated``, true if at least a twentieth of its words
-    are hit.  Documents and tests that are null or empty have no words.
+    strings), ``contaminated``, true if at least a twentieth of its words are
+    hit, and ``near_items``: items that match by proximity (see
+    ``find_passages``), for a reader to judge; they never count as hits.
+    Documents and tests that are null or empty have no words.
     """
     index = build_index(docs, id_col, text_col)
-    found = written(find_passages(index, tests, window=window), "passages")
+    found = written(find_passages(index, tests, window=window, rarest=rarest, within=within), "passages")
+    exact = F.col("kind") == "phrase"
     reached = Window.partitionBy("shard", "place").orderBy("first", "end").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.greatest("first", F.coalesce(F.max("end").over(reached), F.lit(0)))
+    before = F.greatest("first", F.coalesce(F.max(F.when(exact, F.col("end"))).over(reached), F.lit(0)))
+    item = F.col("item_id").cast("string")
     hits = (
-        found.withColumn("new", F.greatest(F.lit(0), F.col("end") - before))
+        found.withColumn("new", F.when(exact, F.greatest(F.lit(0), F.col("end") - before)).otherwise(0))
         .groupBy("shard", "place")
-        .agg(F.sum("new").alias("n_hit"), F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
+        .agg(
+            F.sum("new").alias("n_hit"),
+            F.sort_array(F.collect_set(F.when(exact, item))).alias("items"),
+            F.sort_array(F.collect_set(F.when(~exact, item))).alias("near_items"),
+        )
     )
     n_hit = F.coalesce("n_hit", F.lit(0))
+    listed = lambda name: F.coalesce(name, F.array().cast("array<string>")).alias(name)
     return indexed_documents(index).join(hits, ["shard", "place"], "left").select(
         F.col("id").alias(id_col),
         "n_words",
         n_hit.alias("n_hit"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        listed("items"),
         ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"),
+        listed("near_items"),
     )
 
 

@@ -7,6 +7,7 @@ passages matter; the attention-weighted sum of the passages is scored.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -26,17 +27,50 @@ for _kind, _bytes in enumerate((b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNO
 _KINDS[128:] = 6
 _KINDS[list(b"!?")] = 7
 _KINDS[list(b"#$%&*|<>{}[]\\^~=+_@/")] = 8
-FEATURES = 18
+_STYLE = 18
+#: Slots that words and pairs of neighbouring words are hashed into.
+HASHED = 128
+FEATURES = _STYLE + HASHED
+#: Widens the spread by which hashed slots are scaled, so that rare words of a few documents weigh little.
+_WORDING_SPREAD = 5
+
+
+class _WordHashes(dict):
+    """CRC-32 of each lower-cased word, remembered for the words seen most recently."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= 500_000:
+            self.clear()
+        self[word] = found = zlib.crc32(word.lower())
+        return found
+
+
+_HASHES = _WordHashes()
+
+
+def _wording(words: list[bytes], passages: int) -> np.ndarray:
+    """Signed counts of hashed words and word pairs, each passage scaled to length 1."""
+    single = np.fromiter((_HASHES[w] for w in words), np.uint64, len(words))
+    passage = np.arange(len(words)) // PASSAGE_WORDS
+    inside = passage[1:] == passage[:-1]
+    pairs = ((single[:-1] * np.uint64(0x9E3779B1) + single[1:]) * np.uint64(0x85EBCA77) >> np.uint64(16))[inside]
+    hashes = np.concatenate([single, pairs])
+    slots = np.concatenate([passage, passage[1:][inside]]) * HASHED + (hashes % np.uint64(HASHED)).astype(np.int64)
+    signs = 1.0 - 2.0 * (hashes >> np.uint64(20) & np.uint64(1)).astype(float)
+    counts = np.bincount(slots, signs, passages * HASHED).reshape(passages, HASHED)
+    return counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-9)
 
 
 def encode(text: str | None) -> np.ndarray:
     """One row of features for every passage of the whole text; an empty text is one empty passage.
 
-    Features are shares of kinds of characters, and the variety, repetition,
-    length and letter case of words.
+    Features are the passage's wording (hashed words and word pairs), its shares
+    of kinds of characters, and the variety, repetition, length and letter case
+    of its words.
     """
     words = (text or "").encode("utf-8", "surrogatepass").split()
     rows = np.zeros((max(1, -(-len(words) // PASSAGE_WORDS)), FEATURES))
+    rows[:, _STYLE:] = _wording(words, len(rows))
     seen: set[bytes] = set()
     for row, at in enumerate(range(0, len(words), PASSAGE_WORDS)):
         part = words[at : at + PASSAGE_WORDS]
@@ -46,7 +80,7 @@ def encode(text: str | None) -> np.ndarray:
         key = b" ".join(part[:8])
         mean = (len(data) + 1) / len(part) - 1
         rows[row, :9] = kinds
-        rows[row, 9:] = (
+        rows[row, 9:_STYLE] = (
             len(different) / len(part),
             sum(a == b for a, b in zip(part, part[1:], strict=False)) / len(part),
             min(mean, 30) / 10,
@@ -98,7 +132,9 @@ class AttentionModel:
         every = np.concatenate(bags) if bags else np.zeros((1, FEATURES))
         shapes = {"encode": (FEATURES, hidden), "value": (hidden, attention), "gate": (hidden, attention), "attend": (attention,), "score": (hidden,), "bias": (1,)}
         weights = {k: draw.normal(0, shape[0] ** -0.5, shape) * (k != "bias") for k, shape in shapes.items()}
-        model = cls(every.mean(axis=0), every.std(axis=0) + 1e-3, weights)
+        spread = every.std(axis=0) + 1e-3
+        spread[_STYLE:] *= _WORDING_SPREAD
+        model = cls(every.mean(axis=0), spread, weights)
         if not bags:
             weights["score"][:] = 0
             return model
@@ -140,14 +176,15 @@ class AttentionModel:
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", most_docs: int = 4000
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", most_docs: int = 4000, most_passages: int = 256
 ) -> AttentionModel:
     """Fit the model on about ``most_docs`` labelled documents, picked by a hash of their id.
 
     Labels that are null, or whose id is null or unknown, are left out.
-    Passages are encoded where the texts lie; only their features are gathered,
-    and a document's passages beyond 2,000 are averaged into as many groups, so
-    the sample is bounded.
+    Passages are encoded where the texts lie and only their features are
+    gathered.  A sampled document of more than ``most_passages`` passages is
+    averaged into that many groups of neighbouring ones, so the sample is
+    bounded; scoring always reads every passage by itself.
     """
     usable = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
     share = min(1.0, most_docs / max(usable.count(), 1))
@@ -159,7 +196,7 @@ def train(
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            bags = [_condensed(encode(t)).astype(np.float32).tobytes() for t in batch["text"]]
+            bags = [_condensed(encode(t), most_passages).astype(np.float32).tobytes() for t in batch["text"]]
             yield pd.DataFrame({"draw": batch["draw"], "label": batch["label"], "bag": bags})
 
     rows = sample.mapInPandas(run, "draw long, label double, bag binary").toPandas().sort_values(["draw", "bag"])
@@ -167,7 +204,7 @@ def train(
     return AttentionModel.fit(bags, rows["label"].to_numpy(float))
 
 
-def _condensed(bag: np.ndarray, most: int = 2000) -> np.ndarray:
+def _condensed(bag: np.ndarray, most: int) -> np.ndarray:
     return bag if len(bag) <= most else np.array([part.mean(axis=0) for part in np.array_split(bag, most)])
 
 

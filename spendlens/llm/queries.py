@@ -61,7 +61,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat 13-word runs of benchmark items, and whether it is contaminated."""
     found = decontaminate.contamination(
-        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), window=13
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), window=13, rarest=5, within=26
     )
     return found.select(
         "doc_id",
@@ -70,6 +70,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
+        "near_items",
     )
 
 

@@ -16,8 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.llm.storage import written
+
 END_OF_RECORD = "\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Bitmaps of 4 KB that mark repeated digests: 16 MB in all, whatever the input.
+MARK_BLOCKS = 4096
+_BLOCK_BITS = 32768
 _FIELDS = ["record_type", "page_id", "url", "payload_digest", "payload_bytes", "refers_to"]
 
 
@@ -28,6 +33,35 @@ def _records(pages: DataFrame, id_col: str, url_col: str, payload_col: str) -> D
     )
 
 
+def _headers(records: DataFrame) -> DataFrame:
+    """The records without their payloads; ``copies`` counts rows repeated exactly."""
+    return records.groupBy("payload_digest", "payload_bytes", "page_id", "url").agg(F.count(F.lit(1)).alias("copies"))
+
+
+def _repeated(headers: DataFrame) -> DataFrame:
+    """Digests of more than one record, with the page that keeps the payload."""
+    return (
+        headers.groupBy("payload_digest")
+        .agg(F.max(F.struct("page_id", "url")).alias("original"), F.sum("copies").alias("records"))
+        .where("records > 1")
+    )
+
+
+def _marked(records: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add ``marked``: false only for records whose digest is surely not in ``repeated``.
+
+    The digests set bits in at most ``MARK_BLOCKS`` bitmaps of 4 KB, which every
+    task holds, so no record moves for the test.
+    """
+    place = lambda: F.pmod(F.xxhash64("payload_digest"), F.lit(MARK_BLOCKS * _BLOCK_BITS))
+    block = lambda: F.floor(place() / _BLOCK_BITS).cast("int").alias("block")
+    bit = lambda: (place() % _BLOCK_BITS).cast("int")
+    bitmaps = repeated.select(block(), bit().alias("bit")).groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit() / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, bit() % 8) == 1, F.lit(False))
+    return records.withColumn("block", block()).join(F.broadcast(bitmaps), "block", "left").withColumn("marked", marked).drop("block", "bits")
+
+
 def resolve_revisits(
     pages: DataFrame, least_bytes: int = 1000, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html"
 ) -> DataFrame:
@@ -35,22 +69,21 @@ def resolve_revisits(
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, that with the
     largest id (then url) becomes the response and all others become revisits
-    of it; smaller payloads are all responses.  Only one payload per digest and
-    task, and the short headers, are shuffled.  A null payload is empty, a null
-    id sorts first, and rows repeated exactly are one record each.
+    of it; smaller payloads are all responses.  Only headers are shuffled to
+    find the repeated digests; then one payload per repeated digest and task
+    moves, and all other payloads stay where they are.  A null payload is empty,
+    a null id sorts first, and rows repeated exactly are one record each.
     """
     records = _records(pages, id_col, url_col, payload_col)
-    small, large = records.where(F.col("payload_bytes") < least_bytes), records.where(F.col("payload_bytes") >= least_bytes)
-    identity = F.struct("page_id", "url")
-    originals = large.groupBy("payload_digest", "payload_bytes").agg(
+    large = F.col("payload_bytes") >= least_bytes
+    headers = written(_headers(records.where(large)), "page-headers")
+    repeated = written(_repeated(headers), "repeated-digests")
+    marked = _marked(records, repeated)
+    candidates = large & F.col("marked")
+    originals = marked.where(candidates).groupBy("payload_digest", "payload_bytes").agg(
         F.max(F.struct("page_id", "url", "payload")).alias("kept")
     )
-    headers = large.groupBy("payload_digest", "payload_bytes", "page_id", "url").agg(F.count(F.lit(1)).alias("copies"))
-    repeated = (
-        headers.groupBy("payload_digest")
-        .agg(F.max(identity).alias("original"), F.sum("copies").alias("records"))
-        .where("records > 1")
-    )
+    identity = F.struct("page_id", "url")
     revisits = (
         headers.join(repeated, "payload_digest")
         .withColumn("copies", F.col("copies") - F.when(identity.eqNullSafe(F.col("original")), 1).otherwise(0))
@@ -61,7 +94,7 @@ def resolve_revisits(
     response = F.lit("response").alias("record_type")
     columns = ["page_id", "url", "payload", "payload_bytes", "payload_digest"]
     return (
-        small.select(response, *columns, none)
+        marked.where(~candidates).select(response, *columns, none)
         .unionByName(originals.select(response, "kept.*", "payload_bytes", "payload_digest", none))
         .unionByName(
             revisits.select(F.lit("revisit").alias("record_type"), "page_id", "url", F.lit("").alias("payload"), "payload_bytes", "payload_digest", F.col("original.page_id").alias("refers_to"))
@@ -73,11 +106,23 @@ def _header(name: str, value: Column) -> Column:
     return F.when(value.isNotNull(), F.concat(F.lit(f"\r\n{name}: "), value)).otherwise("")
 
 
-def write_archives(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write records with fresh headers as WARC files, one for each task."""
+def write_archives(records: DataFrame, path: str) -> None:
+    """Write records with fresh headers as WARC files, one for each task.
+
+    A response is stored as an HTTP message: a short header block, then the
+    payload.  Digest and page length are those of the payload alone.  The files
+    are always gzip, which Spark reads whole; it would split plain ones within
+    a record.
+    """
     text = lambda name: F.regexp_replace(F.col(name).cast("string"), r"[\r\n]+", " ")
     stamp = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     revisit = F.col("record_type") == "revisit"
+    message = F.concat(
+        F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
+        F.octet_length("payload").cast("string"),
+        F.lit(END_OF_RECORD),
+        F.col("payload"),
+    )
     value = F.concat(
         F.lit("WARC/1.1"),
         _header("WARC-Type", F.col("record_type")),
@@ -88,12 +133,13 @@ def write_archives(records: DataFrame, path: str, compression: str = "gzip") ->
         _header("WARC-Profile", F.when(revisit, F.lit(REVISIT_PROFILE))),
         _header("X-Page-ID", text("page_id")),
         _header("X-Refers-To-Page-ID", F.when(revisit, text("refers_to"))),
-        _header("Content-Type", F.when(~revisit, F.lit("text/html; charset=utf-8"))),
-        _header("Content-Length", F.octet_length("payload").cast("string")),
+        _header("Content-Type", F.when(~revisit, F.lit("application/http; msgtype=response"))),
+        _header("Content-Length", F.octet_length("block").cast("string")),
         F.lit(END_OF_RECORD),
-        F.col("payload"),
+        F.col("block"),
     )
-    records.select(value.alias("value")).write.option("lineSep", END_OF_RECORD).option("compression", compression).text(path)
+    records = records.withColumn("block", F.when(revisit, F.lit("")).otherwise(message))
+    records.select(value.alias("value")).write.option("lineSep", END_OF_RECORD).option("compression", "gzip").text(path)
 
 
 class _Reader:
@@ -142,7 +188,8 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
         for batch in batches:
             rows = []
             for line in batch.column(0):
-                for fields, payload in reader.feed(line.as_py() + end):
+                for fields, block in reader.feed(line.as_py() + end):
+                    payload = block.partition(end)[2]
                     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:").lower()
                     response = fields["WARC-Type"] != "revisit"
                     if response and hashlib.sha1(payload).hexdigest() != digest:

@@ -99,6 +99,30 @@ def test_contamination_equals_a_window_search(spark, docs):
                 hit |= set(range(i, i + size)) if tuple(terms[i : i + size]) in windows else set()
         expected.append(str((row["doc_id"], len(terms), len(hit), len(hit) > 0 and 20 * len(hit) >= len(terms))))
     assert sorted(str((r["doc_id"], r["n_words"], r["n_hit"], r["contaminated"])) for r in found) == sorted(expected)
+    runs = [(str(i), b" %b " % b" ".join(t[at : at + 13])) for i, t in ((i, decontaminate.words(t)) for i, t in items) if t for at in range(max(1, len(t) - 12))]
+    whole = {r["doc_id"]: b" %b " % b" ".join(decontaminate.words(r["text"])) for r in docs.where("doc_id != 3").collect()}
+    matched = {r["doc_id"]: r["items"] for r in found if r["doc_id"] in whole}
+    assert matched == {k: sorted({i for i, run in runs if run in text}) for k, text in whole.items()}
+
+
+def test_proximity_matches_equal_a_search_of_every_document(spark):
+    draw = random.Random(3)
+    text = lambda n: " ".join(draw.choices("abcdefghijkl", range(1, 13), k=n))
+    docs = {i: text(draw.randint(0, 40)) for i in range(200)}
+    items = {i: text(6) + " unheard" * (i % 2) for i in range(20)}
+    df = lambda rows, name: spark.createDataFrame(list(rows.items()), f"{name} long, text string")
+    found = decontaminate.contamination(df(docs, "doc_id").repartition(3), df(items, "item_id"), rarest=3, within=4)
+    totals = {t: sum(d.split().count(t) for d in docs.values()) for t in "abcdefghijkl"}
+    expected = {}
+    for key, doc in docs.items():
+        terms, near = doc.split(), []
+        for item, asked in items.items():
+            rare = sorted({t for t in asked.split() if totals.get(t)}, key=lambda t: (totals[t], t))[:3]
+            around = [set(terms[max(0, i - 4) : i + 5]) for i, t in enumerate(terms) if t == rare[0]]
+            near += [str(item)] * (len(rare) == 3 and any(set(rare) <= a for a in around))
+        expected[key] = sorted(near)
+    assert any(expected.values())
+    assert {r["doc_id"]: r["near_items"] for r in found.collect()} == expected
 
 
 def test_proximity_matches_do_not_need_the_order(spark):
@@ -158,6 +182,24 @@ def test_quality_is_learned_from_whole_documents(spark):
     assert np.mean(held) > 0.95 and all(0 <= s <= 1 for s in scores.values()) and len(scores) == 122
 
 
+def test_quality_reads_the_wording(spark):
+    draw = random.Random(8)
+    words = ["".join(draw.choices("abcdefghij", k=5)) for _ in range(400)]
+    good, bad = words[:200], words[200:]
+    text = lambda own: " ".join(draw.choices(words, k=draw.randint(0, 200)) + draw.choices(own, k=60) + draw.choices(words, k=draw.randint(0, 200)))
+    rows = [(i, text(good if i % 2 else bad), i % 2) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.train(docs.select("doc_id", "text"), docs.where("doc_id < 800").select("doc_id", "quality"), most_passages=3)
+    judged = quality.score(docs.where("doc_id >= 800"), model).collect()
+    assert sum((r["score"] > 0.5) == r["doc_id"] % 2 for r in judged) >= 180
+
+
+def test_quality_of_no_documents_is_empty(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, id string, score string, label int")
+    labels = spark.createDataFrame([], "doc_id long, quality int, text string, draw int")
+    assert quality.score(docs, quality.train(docs, labels)).count() == 0
+
+
 def test_personal_data_and_the_terms_that_reveal_it(spark):
     draw = random.Random(6)
     about = [f"{_text(draw, 30)} Quirinal mail jo.q@post.example.org {_text(draw, 30)}" for _ in range(6)]

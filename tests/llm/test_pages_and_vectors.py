@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -23,6 +25,33 @@ def test_archives_give_every_page_back(spark, tmp_out):
     assert payloads["2"] == long and payloads["7"] == "\r\n\r\n" * 300
 
 
+def test_only_repeated_payloads_are_marked_to_move(spark):
+    rows = [(i, f"u{i}", str(i // 2 if i < 20 else i) * 1500) for i in range(300)]
+    records = warc._records(spark.createDataFrame(rows, "page_id long, url string, html string"), "page_id", "url", "html")
+    repeated = warc._repeated(warc._headers(records))
+    plan = repeated._sc._jvm.PythonSQLUtils.explainString(repeated._jdf.queryExecution(), "formatted")
+    moved = re.findall(r"Exchange\nInput \[\d+\]: (.*)", plan)
+    assert moved and not any("payload#" in columns for columns in moved)
+    marked = {r["page_id"] for r in warc._marked(records, repeated).where("marked").collect()}
+    assert marked >= set(range(20)) and len(marked) < 25
+
+
+def test_archives_of_no_pages_are_empty(spark, tmp_out):
+    pages = spark.createDataFrame([], "page_id long, url string, html string, payload string, block int, marked int")
+    warc.write_archives(warc.resolve_revisits(pages), f"{tmp_out}/none")
+    assert warc.archived_headers(warc.read_archives(spark, f"{tmp_out}/none")).count() == 0
+
+
+def test_stored_responses_are_http_messages(spark, tmp_out):
+    pages = spark.createDataFrame([(1, "http://a.example/", "<p>é</p>", 5)], "page_id long, url string, html string, block int")
+    warc.write_archives(warc.resolve_revisits(pages), f"{tmp_out}/http")
+    text = "".join(r[0] for r in spark.read.text(f"{tmp_out}/http", wholetext=True).collect())
+    headers, message, payload = text.rstrip().split("\r\n\r\n")
+    assert "Content-Type: application/http; msgtype=response" in headers and payload == "<p>é</p>"
+    assert message.startswith("HTTP/1.1 200 OK\r\n") and message.endswith("Content-Length: 9")
+    assert f"Content-Length: {len((message + payload).encode()) + 4}" in headers
+
+
 def test_main_text_leaves_out_the_surroundings(spark):
     pages = spark.createDataFrame([(i, ARTICLE) for i in range(20)] + [(20, None), (21, ""), (22, "<p>cut <b")], "page_id long, html string")
     model = html_text.train(pages)
