@@ -76,6 +76,12 @@ def _finite_or_zero(q: Column) -> Column:
     return F.when(bad, F.lit(0.0)).otherwise(q)
 
 
+def robust_z(value: Column, median: Column, spread: Column) -> Column:
+    """Signed robust z-score in hundredths; 0 where it is undefined."""
+    quotient = F.try_divide(F.lit(ROBUST_SCALE) * (value - median), F.nullif(spread, F.lit(0.0)))
+    return r2(_finite_or_zero(quotient))
+
+
 def score_frame(
     daily: DataFrame,
     value: str = "total_cost_usd",
@@ -122,8 +128,7 @@ def score_frame(
 
     m = F.col("_median")
     mad = F.col("mad_usd")
-    quotient = F.try_divide(F.lit(ROBUST_SCALE) * (x - m), F.nullif(mad, F.lit(0.0)))
-    score = r2(_finite_or_zero(quotient))
+    score = robust_z(x, m, mad)
     excess = F.when(x.isNull() | m.isNull(), F.lit(0.0)).otherwise(r2(F.greatest(x - m, F.lit(0.0))))
     return staged.select(
         "*",

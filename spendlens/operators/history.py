@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.rounding import cents, from_cents, micros, r2
+from spendlens.functions.rounding import cents, from_cents, micros, micros_to_cents, r2
 from spendlens.operators.anomaly import ANOMALY_FLAGS_SQL
 from spendlens.operators.forecast import LOOKBACK_DATES
+from spendlens.operators.lines import current_lines_sql
 from spendlens.operators.model import DAILY_COST_MODEL_SQL
 from spendlens.sources.billing import BILLING_INGEST_SQL
 
@@ -154,6 +155,46 @@ def forecast_backtest(daily: DataFrame, lookback: int = LOOKBACK_DATES) -> DataF
     )
 
 
+def monthly_cost_bridge(current: DataFrame) -> DataFrame:
+    """Why each connector's spend changed from the month before: volume, price per row, a start or a stop.
+
+    ``current`` holds typed lines, one per line id.  A month is counted for
+    itself and as the month before the next one, so both sides of a change meet
+    in one aggregation instead of a join.
+    """
+    month = F.trunc("usage_date", "MM")
+    sums = current.where("usage_date IS NOT NULL AND connector IS NOT NULL").groupBy(F.lower(F.trim("connector")).alias("connector"), month.alias("month")).agg(
+        F.coalesce(F.sum(micros("total_cost_usd")), F.lit(0)).alias("cost"), F.coalesce(F.sum("rows_synced"), F.lit(0)).alias("rows")
+    )
+    last = sums.agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    sides = F.array(*[F.struct(F.add_months("month", i).alias("month"), F.lit(i).alias("side")) for i in (0, 1)])
+    spread = sums.select("connector", "cost", "rows", F.explode(sides).alias("at")).select("connector", "cost", "rows", "at.*")
+    values = F.struct("cost", "rows")
+    both = spread.groupBy("connector", "month").agg(F.max(F.when(F.col("side") == 1, values)).alias("old"), F.max(F.when(F.col("side") == 0, values)).alias("new"))
+    kind = (
+        F.when(F.col("old").isNull(), "new")
+        .when(F.col("new").isNull(), "stopped")
+        .when((F.col("old.rows") == 0) | (F.col("new.rows") == 0), "no_volume")
+        .otherwise("continued")
+    )
+    before, now = F.coalesce("old.cost", F.lit(0)), F.coalesce("new.cost", F.lit(0))
+    volume = F.when(F.col("kind") == "continued", F.try_divide(before * (F.col("new.rows") - F.col("old.rows")).cast("double"), F.col("old.rows")))
+    return (
+        both.join(F.broadcast(last), (F.col("month") > F.col("first")) & (F.col("month") <= F.col("last")))
+        .withColumn("kind", kind)
+        .select(
+            "connector",
+            "month",
+            "kind",
+            micros_to_cents(before).alias("previous_usd"),
+            micros_to_cents(now).alias("spend_usd"),
+            micros_to_cents(now - before).alias("change_usd"),
+            micros_to_cents(volume).alias("volume_effect_usd"),
+            micros_to_cents(now - before - volume).alias("price_effect_usd"),
+        )
+    )
+
+
 # ---------------------------------------------------------------------------
 # The same rules in DuckDB SQL over ``billing_lines``.
 
@@ -228,3 +269,23 @@ SELECT connector, CAST(month AS DATE) AS month, actual_usd, line_usd AS line_for
        line_usd - actual_usd AS line_error_usd, weekly_usd - actual_usd AS weekday_error_usd
 FROM found
 """
+
+MONTHLY_COST_BRIDGE_SQL = f"""
+WITH sums AS (
+    SELECT lower(trim(connector, ' ')) AS connector, CAST(date_trunc('month', usage_date) AS DATE) AS month,
+           coalesce(sum(total_cost_usd), 0) AS c, CAST(coalesce(sum(rows_synced), 0) AS DOUBLE) AS v
+    FROM ({current_lines_sql("billing_lines")}) AS lines WHERE usage_date IS NOT NULL AND connector IS NOT NULL GROUP BY ALL
+),
+keys AS (SELECT connector, month FROM sums UNION SELECT connector, CAST(month + INTERVAL 1 MONTH AS DATE) FROM sums),
+pairs AS (
+    SELECT k.*, o.c AS c0, n.c AS c1, o.v AS v0, n.v AS v1,
+           CASE WHEN o.c IS NULL THEN 'new' WHEN n.c IS NULL THEN 'stopped' WHEN o.v = 0 OR n.v = 0 THEN 'no_volume' ELSE 'continued' END AS kind
+    FROM keys AS k LEFT JOIN sums AS n USING (connector, month)
+    LEFT JOIN sums AS o ON o.connector = k.connector AND o.month + INTERVAL 1 MONTH = k.month
+)
+SELECT connector, month, kind, round(coalesce(c0, 0), 2) AS previous_usd, round(coalesce(c1, 0), 2) AS spend_usd,
+       round(coalesce(c1, 0) - coalesce(c0, 0), 2) AS change_usd,
+       CASE WHEN kind = 'continued' THEN round(c0 * (v1 - v0) / v0, 2) END AS volume_effect_usd,
+       CASE WHEN kind = 'continued' THEN round(c1 - c0 - c0 * (v1 - v0) / v0, 2) END AS price_effect_usd
+FROM pairs WHERE month > (SELECT min(month) FROM sums) AND month <= (SELECT max(month) FROM sums)
+"""

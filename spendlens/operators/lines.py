@@ -273,14 +273,19 @@ LINE_LATEST_VERSION_SQL = _LATEST_SQL
 
 
 
-def daily_current_sql(source: str) -> str:
-    """DuckDB daily model over the latest version of each line of ``source``."""
+def current_lines_sql(source: str) -> str:
+    """DuckDB typed lines of the latest version of each line of ``source``."""
     latest = f"""
 SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY exported_at DESC) AS rn FROM {source} AS src
 ) AS v WHERE rn = 1
 """
-    typed = BILLING_INGEST_SQL.replace("FROM billing_lines", f"FROM ({latest}) AS latest")
+    return BILLING_INGEST_SQL.replace("FROM billing_lines", f"FROM ({latest}) AS latest")
+
+
+def daily_current_sql(source: str) -> str:
+    """DuckDB daily model over the latest version of each line of ``source``."""
+    typed = current_lines_sql(source)
     return f"""
 SELECT usage_date, connector, owner, environment,
        SUM(rows_synced) AS rows_synced,

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from spendlens.operators import (
     anomaly,
     catalog,
+    chargeback,
     feedback,
     forecast,
     generate,
     history,
+    incidents,
     lines,
     model,
     reporting,
@@ -501,3 +503,21 @@ def month_end_chargeback(spark: SparkSession, data_dir: str, ledger_dir: str | N
     root = ledger_dir or results.new_run(_output_dir(spark, "month_end_chargeback", None, data_dir))
     booked = ledger.book_charges(spark, billing_lines(spark, data_dir), read_table(spark, data_dir, "owner_teams"), root)
     return booked.select("booking_month", "usage_month", "cost_center", "amount_usd")
+
+
+def anomaly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incidents.anomaly_incidents(anomaly_flags(spark, data_dir), read_table(spark, data_dir, "anomaly_feedback"))
+
+
+def spike_recovery_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incidents.spike_recovery_test(daily(spark, data_dir))
+
+
+def monthly_cost_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.monthly_cost_bridge(type_billing(lines.line_latest_version(billing_lines(spark, data_dir), lines.MODEL_LINE_COLUMNS)))
+
+
+def unowned_cost_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charges of every month by team; stops on invalid billing lines."""
+    current = lines.line_latest_version(billing_lines(spark, data_dir), lines.MODEL_LINE_COLUMNS)
+    return chargeback.unowned_cost_allocation(billing_source.ingest_billing(current), read_table(spark, data_dir, "owner_teams"))

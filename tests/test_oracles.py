@@ -31,11 +31,12 @@ SQL_MODULES = (
     "spendlens.operators.feedback",
     "spendlens.operators.history",
     "spendlens.operators.chargeback",
+    "spendlens.operators.incidents",
 )
 HELPERS = {"billing_lines", "typed_billing", "daily", "scored"}
 # Queries whose values are compared exactly apart from fits and unit costs.
 LOOSE = {"spend_forecast", "connector_forecast", "owner_forecast", "linear_trend_fit", "forecast_path",
-         "budget_breach_forecast", "forecast_backtest"}
+         "budget_breach_forecast", "forecast_backtest", "monthly_cost_bridge"}
 
 
 def _registry():
