@@ -32,7 +32,7 @@ _STYLE = 18
 HASHED = 128
 FEATURES = _STYLE + HASHED
 #: Widens the spread by which hashed slots are scaled, so that rare words of a few documents weigh little.
-_WORDING_SPREAD = 5
+_WORDING_SPREAD = 8
 
 
 class _WordHashes(dict):
