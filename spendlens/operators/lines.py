@@ -41,29 +41,58 @@ LINE_COLUMNS = (
 MAX_LAG_DAYS = 3
 QUANTILE_ACCURACY = 1000
 DISTINCT_RSD = 0.01
+#: Bits in the table of repeated keys, 8 MB in all.
+REPEAT_PLACES = 1 << 26
+
+
+def split_repeated(lines: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """Lines whose ``keys`` no other line has, and the rest.
+
+    Few lines are delivered again, so the first part is nearly everything, and it
+    stays where it was read.  Only a hash of the keys is shuffled, to find those
+    that occur more than once; every task then gets these as a table of at most
+    ``REPEAT_PLACES`` bits.  Keys that share a bit with a repeated one also go to
+    the rest, so the rest may hold lines that are alone, but the first part holds
+    no line that is not.
+    """
+    hashed = lines.select(F.xxhash64(*keys).alias("_hash")).repartition("_hash")
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    place = F.pmod("_hash", F.lit(REPEAT_PLACES))
+    words = (
+        repeated.select(place.alias("_place"))
+        .groupBy(F.shiftright("_place", 6).alias("_word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, CAST(_place % 64 AS INT))")).alias("_bits"))
+    )
+    placed = lines.withColumn("_place", F.pmod(F.xxhash64(*keys), F.lit(REPEAT_PLACES)))
+    marked = placed.join(F.broadcast(words), F.shiftright("_place", 6) == F.col("_word"), "left")
+    again = F.coalesce(F.getbit("_bits", (F.col("_place") % 64).cast("int")) == 1, F.lit(False))
+    return marked.where(~again).select(*lines.columns), marked.where(again).select(*lines.columns)
 
 
 def line_dedup(lines: DataFrame) -> DataFrame:
     """One copy of each distinct complete row; restated versions all stay.
 
-    NULL equals NULL and NaN equals NaN, as grouping keys compare them.
+    NULL equals NULL and NaN equals NaN, as grouping keys compare them.  Whole
+    rows are compared only among lines with the same id and delivery time.
     """
-    return lines.select(*LINE_COLUMNS).distinct()
+    once, repeated = split_repeated(lines.select(*LINE_COLUMNS), "line_id", "exported_at")
+    return once.unionByName(repeated.distinct())
 
 
 def line_latest_version(lines: DataFrame, columns=LINE_COLUMNS) -> DataFrame:
     """The latest delivered version of every line id.
 
     The maximum of ``struct(exported_at, ...)`` per line id picks the latest
-    delivery and, among copies, a deterministic one; it aggregates
-    after one shuffle and one sort: ids rarely repeat, so sorting all lines
-    before the shuffle as well would not shrink it.  Only
+    delivery and, among copies, a deterministic one.  Ids rarely repeat, and
+    lines whose id occurs once are not shuffled.  Only
     ``columns`` travel through the shuffle, so a caller that needs a few
     columns does not move long text it will drop.
     """
     rest = [c for c in columns if c not in ("line_id", "exported_at")]
-    latest = lines.repartition("line_id").groupBy("line_id").agg(F.max(F.struct("exported_at", *rest)).alias("_v"))
-    return latest.select(*[F.col("line_id") if c == "line_id" else F.col(f"_v.{c}").alias(c) for c in columns])
+    once, repeated = split_repeated(lines.select("line_id", "exported_at", *rest), "line_id")
+    latest = repeated.repartition("line_id").groupBy("line_id").agg(F.max(F.struct("exported_at", *rest)).alias("_v"))
+    latest = latest.select(*[F.col("line_id") if c == "line_id" else F.col(f"_v.{c}").alias(c) for c in columns])
+    return once.select(*columns).unionByName(latest)
 
 
 # The columns the daily model reads from a line, with its identity.
