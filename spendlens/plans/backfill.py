@@ -4,12 +4,11 @@ The stored table ``S`` is the daily model over the current version of every
 line delivered before a cutoff; the batch ``B`` is everything delivered at or
 after it.  A daily key is *touched* when a batch line, or an earlier version
 of a batch line's id, falls in it.  Only touched keys are recomputed, and
-only from the lines that can land in them:
+only from the days that hold one:
 
 1. touched keys = keys of batch lines and of earlier versions of their ids;
-2. candidate line ids = ids with any version in a touched key;
-3. the latest version of each candidate id (a shuffle of candidates only);
-4. the daily model of those versions, restricted to touched keys.
+2. the latest version of every line (only ids that occur again are shuffled);
+3. the daily model of those versions on touched days, restricted to touched keys.
 
 The stored table is never rewritten.  The touched keys go to a table of changes
 beside it, with their new values or a mark that no lines are left; the merged
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.dates import strict_iso_date
 from spendlens.operators import anomaly
-from spendlens.operators.lines import MODEL_LINE_COLUMNS, daily_cost_current, exported_before, line_latest_version
+from spendlens.operators.lines import MODEL_LINE_COLUMNS, daily_cost_current, exported_before, line_latest_version, split_repeated
 from spendlens.operators.model import DAILY_COLUMNS, DAILY_KEYS, daily_cost_model
 from spendlens.sources import sinks
 from spendlens.sources.billing import type_billing
@@ -65,16 +64,18 @@ def _line_keys(lines: DataFrame) -> DataFrame:
 
 def touched_keys(history: DataFrame, batch: DataFrame) -> DataFrame:
     """Daily keys of batch lines and of earlier versions of the batch's line ids."""
-    earlier = history.join(batch.select("line_id").distinct(), "line_id", "left_semi")
+    columns = ("line_id", *DAILY_KEYS)
+    both = history.select(*columns, F.lit(False).alias("_late")).unionByName(batch.select(*columns, F.lit(True).alias("_late")))
+    _, again = split_repeated(both, "line_id")
+    earlier = again.where(~F.col("_late")).join(again.where("_late").select("line_id").distinct(), "line_id", "left_semi")
     return _line_keys(batch).unionByName(_line_keys(earlier)).select(*DAILY_KEYS).distinct()
 
 
 def recompute_touched(history: DataFrame, batch: DataFrame, keys: DataFrame) -> DataFrame:
     """Daily rows of the touched keys from the current version of every line."""
-    everything = history.unionByName(batch)
-    candidates = _semi(_line_keys(everything), keys).select("line_id").distinct()
-    current = line_latest_version(everything.join(candidates, "line_id", "left_semi"), MODEL_LINE_COLUMNS)
-    return _semi(daily_cost_model(type_billing(current)), keys)
+    current = type_billing(line_latest_version(history.unionByName(batch), MODEL_LINE_COLUMNS))
+    days = keys.select("usage_date").distinct()
+    return _semi(daily_cost_model(current.join(F.broadcast(days), "usage_date", "left_semi")), keys)
 
 
 def backfill_changes(stored: DataFrame, history: DataFrame, batch: DataFrame, keys: DataFrame) -> DataFrame:
