@@ -20,7 +20,7 @@ from spendlens.llm.storage import written
 
 END = "$"
 #: Different words that a task counts before it passes the counts on.
-WORDS_AT_ONCE = 500_000
+WORDS_AT_ONCE = 100_000
 #: Latin letters with A-Z lower-cased; every other character parts words.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 192 else 32 for b in range(256))
 
@@ -38,8 +38,9 @@ def count_words(docs: DataFrame, text_col: str = "text", least_letters: int = 7,
     """
 
     def counted(words: Counter) -> pa.RecordBatch:
-        kept = [(w.decode("latin-1"), n) for w, n in words.items()]
-        return pa.RecordBatch.from_arrays([pa.array([w for w, _ in kept], pa.string()), pa.array([n for _, n in kept], pa.int64())], ["word", "n"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array((w.decode("latin-1") for w in words), pa.string(), size=len(words)), pa.array(words.values(), pa.int64(), size=len(words))], ["word", "n"]
+        )
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: Counter = Counter()
