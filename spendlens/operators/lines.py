@@ -45,28 +45,41 @@ DISTINCT_RSD = 0.01
 REPEAT_PLACES = 1 << 26
 
 
-def split_repeated(lines: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+def key_places(hashes: DataFrame) -> DataFrame:
+    """The keys with these hashes (column ``_hash``) as a table of at most ``REPEAT_PLACES`` bits, 64 a row."""
+    return (
+        hashes.select(F.pmod("_hash", F.lit(REPEAT_PLACES)).alias("_place"))
+        .groupBy(F.shiftright("_place", 6).alias("_word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, CAST(_place % 64 AS INT))")).alias("_bits"))
+    )
+
+
+def split_by_places(rows: DataFrame, places: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``keys`` are surely not among those of ``places``, and the rest; none are shuffled.
+
+    Keys that share a bit with one of ``places`` also go to the rest.
+    """
+    placed = rows.withColumn("_place", F.pmod(F.xxhash64(*keys), F.lit(REPEAT_PLACES)))
+    marked = placed.join(F.broadcast(places), F.shiftright("_place", 6) == F.col("_word"), "left")
+    among = F.coalesce(F.getbit("_bits", (F.col("_place") % 64).cast("int")) == 1, F.lit(False))
+    return marked.where(~among).select(*rows.columns), marked.where(among).select(*rows.columns)
+
+
+def repeated_places(lines: DataFrame, *keys: str) -> DataFrame:
+    """The places of ``keys`` that more than one line has.  Only a hash of the keys is shuffled."""
+    hashed = lines.select(F.xxhash64(*keys).alias("_hash")).repartition("_hash")
+    return key_places(hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"))
+
+
+def split_repeated(lines: DataFrame, *keys: str, repeats: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Lines whose ``keys`` no other line has, and the rest.
 
     Few lines are delivered again, so the first part is nearly everything, and it
-    stays where it was read.  Only a hash of the keys is shuffled, to find those
-    that occur more than once; every task then gets these as a table of at most
-    ``REPEAT_PLACES`` bits.  Keys that share a bit with a repeated one also go to
-    the rest, so the rest may hold lines that are alone, but the first part holds
-    no line that is not.
+    stays where it was read.  The rest may hold lines that are alone, but the first
+    part holds no line that is not.  ``repeats`` are the :func:`repeated_places` of
+    these lines or of more, for callers that split several times.
     """
-    hashed = lines.select(F.xxhash64(*keys).alias("_hash")).repartition("_hash")
-    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    place = F.pmod("_hash", F.lit(REPEAT_PLACES))
-    words = (
-        repeated.select(place.alias("_place"))
-        .groupBy(F.shiftright("_place", 6).alias("_word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, CAST(_place % 64 AS INT))")).alias("_bits"))
-    )
-    placed = lines.withColumn("_place", F.pmod(F.xxhash64(*keys), F.lit(REPEAT_PLACES)))
-    marked = placed.join(F.broadcast(words), F.shiftright("_place", 6) == F.col("_word"), "left")
-    again = F.coalesce(F.getbit("_bits", (F.col("_place") % 64).cast("int")) == 1, F.lit(False))
-    return marked.where(~again).select(*lines.columns), marked.where(again).select(*lines.columns)
+    return split_by_places(lines, repeated_places(lines, *keys) if repeats is None else repeats, *keys)
 
 
 def line_dedup(lines: DataFrame) -> DataFrame:
@@ -79,17 +92,18 @@ def line_dedup(lines: DataFrame) -> DataFrame:
     return once.unionByName(repeated.distinct())
 
 
-def line_latest_version(lines: DataFrame, columns=LINE_COLUMNS) -> DataFrame:
+def line_latest_version(lines: DataFrame, columns=LINE_COLUMNS, repeats: DataFrame | None = None) -> DataFrame:
     """The latest delivered version of every line id.
 
     The maximum of ``struct(exported_at, ...)`` per line id picks the latest
     delivery and, among copies, a deterministic one.  Ids rarely repeat, and
     lines whose id occurs once are not shuffled.  Only
     ``columns`` travel through the shuffle, so a caller that needs a few
-    columns does not move long text it will drop.
+    columns does not move long text it will drop.  ``repeats`` is as in
+    :func:`split_repeated`, by line id.
     """
     rest = [c for c in columns if c not in ("line_id", "exported_at")]
-    once, repeated = split_repeated(lines.select("line_id", "exported_at", *rest), "line_id")
+    once, repeated = split_repeated(lines.select("line_id", "exported_at", *rest), "line_id", repeats=repeats)
     latest = repeated.repartition("line_id").groupBy("line_id").agg(F.max(F.struct("exported_at", *rest)).alias("_v"))
     latest = latest.select(*[F.col("line_id") if c == "line_id" else F.col(f"_v.{c}").alias(c) for c in columns])
     return once.select(*columns).unionByName(latest)
@@ -110,14 +124,14 @@ MODEL_LINE_COLUMNS = (
 )
 
 
-def daily_cost_current(lines: DataFrame) -> DataFrame:
+def daily_cost_current(lines: DataFrame, repeats: DataFrame | None = None) -> DataFrame:
     """The daily cost model over the current version of each line.
 
     Copies of a line are identical by the table's promise, so carrying only
     the model's columns through the latest-version shuffle gives the same
     rows as carrying all of them.
     """
-    return daily_cost_model(type_billing(line_latest_version(lines, MODEL_LINE_COLUMNS)))
+    return daily_cost_model(type_billing(line_latest_version(lines, MODEL_LINE_COLUMNS, repeats)))
 
 
 def _is_missing(c: Column) -> Column:

@@ -4,11 +4,14 @@ The stored table ``S`` is the daily model over the current version of every
 line delivered before a cutoff; the batch ``B`` is everything delivered at or
 after it.  A daily key is *touched* when a batch line, or an earlier version
 of a batch line's id, falls in it.  Only touched keys are recomputed, and
-only from the days that hold one:
+only from the lines that may fall in one:
 
 1. touched keys = keys of batch lines and of earlier versions of their ids;
 2. the latest version of every line (only ids that occur again are shuffled);
-3. the daily model of those versions on touched days, restricted to touched keys.
+3. the daily model of the versions that may have a touched key, restricted to touched keys.
+
+Ids that occur again are sought once, and all steps use the same table of them.
+Likewise only stored rows that may have a touched key are joined with the changes.
 
 The stored table is never rewritten.  The touched keys go to a table of changes
 beside it, with their new values or a mark that no lines are left; the merged
@@ -28,7 +31,16 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.dates import strict_iso_date
 from spendlens.operators import anomaly
-from spendlens.operators.lines import MODEL_LINE_COLUMNS, daily_cost_current, exported_before, line_latest_version, split_repeated
+from spendlens.operators.lines import (
+    MODEL_LINE_COLUMNS,
+    daily_cost_current,
+    exported_before,
+    key_places,
+    line_latest_version,
+    repeated_places,
+    split_by_places,
+    split_repeated,
+)
 from spendlens.operators.model import DAILY_COLUMNS, DAILY_KEYS, daily_cost_model
 from spendlens.sources import sinks
 from spendlens.sources.billing import type_billing
@@ -51,6 +63,11 @@ def _semi(df: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     return df.join(right, _keys_match(df, "_k_"), how)
 
 
+def _split_touched(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose daily key is surely not among ``keys``, and the rest."""
+    return split_by_places(rows, key_places(keys.select(F.xxhash64(*DAILY_KEYS).alias("_hash"))), *DAILY_KEYS)
+
+
 def _line_keys(lines: DataFrame) -> DataFrame:
     """``line_id`` with the daily key of each delivered line that has a valid date."""
     return lines.select(
@@ -62,26 +79,31 @@ def _line_keys(lines: DataFrame) -> DataFrame:
     ).where(F.col("usage_date").isNotNull())
 
 
-def touched_keys(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Daily keys of batch lines and of earlier versions of the batch's line ids."""
+def touched_keys(history: DataFrame, batch: DataFrame, repeats: DataFrame | None = None) -> DataFrame:
+    """Daily keys of batch lines and of earlier versions of the batch's line ids.
+
+    ``repeats``, here and below, are the places of line ids that occur again, if known.
+    """
     columns = ("line_id", *DAILY_KEYS)
     both = history.select(*columns, F.lit(False).alias("_late")).unionByName(batch.select(*columns, F.lit(True).alias("_late")))
-    _, again = split_repeated(both, "line_id")
+    _, again = split_repeated(both, "line_id", repeats=repeats)
     earlier = again.where(~F.col("_late")).join(again.where("_late").select("line_id").distinct(), "line_id", "left_semi")
     return _line_keys(batch).unionByName(_line_keys(earlier)).select(*DAILY_KEYS).distinct()
 
 
-def recompute_touched(history: DataFrame, batch: DataFrame, keys: DataFrame) -> DataFrame:
+def recompute_touched(history: DataFrame, batch: DataFrame, keys: DataFrame, repeats: DataFrame | None = None) -> DataFrame:
     """Daily rows of the touched keys from the current version of every line."""
-    current = type_billing(line_latest_version(history.unionByName(batch), MODEL_LINE_COLUMNS))
-    days = keys.select("usage_date").distinct()
-    return _semi(daily_cost_model(current.join(F.broadcast(days), "usage_date", "left_semi")), keys)
+    current = type_billing(line_latest_version(history.unionByName(batch), MODEL_LINE_COLUMNS, repeats))
+    _, near = _split_touched(current, keys)
+    return _semi(daily_cost_model(near), keys)
 
 
-def backfill_changes(stored: DataFrame, history: DataFrame, batch: DataFrame, keys: DataFrame) -> DataFrame:
+def backfill_changes(stored: DataFrame, history: DataFrame, batch: DataFrame, keys: DataFrame,
+                     repeats: DataFrame | None = None) -> DataFrame:
     """One row per touched key: its new values, whether it lost all its lines (``deleted``) and whether it ``changed``."""
-    fresh = _prefixed(recompute_touched(history, batch, keys), "_f_", DAILY_COLUMNS)
-    before = _prefixed(stored, "_s_", DAILY_COLUMNS)
+    fresh = _prefixed(recompute_touched(history, batch, keys, repeats), "_f_", DAILY_COLUMNS)
+    _, near = _split_touched(stored, keys)
+    before = _prefixed(near, "_s_", DAILY_COLUMNS)
     compared = keys.join(fresh, _keys_match(keys, "_f_"), "left").join(before, _keys_match(keys, "_s_"), "left")
     differs = reduce(lambda a, b: a | b, [~F.col("_f_" + c).eqNullSafe(F.col("_s_" + c)) for c in DAILY_COLUMNS])
     return compared.select(
@@ -94,7 +116,8 @@ def backfill_changes(stored: DataFrame, history: DataFrame, batch: DataFrame, ke
 
 def merged_table(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The stored table with the changes applied, and whether each row changed."""
-    kept = _semi(stored.select(*DAILY_COLUMNS), changes, "left_anti").withColumn("changed", F.lit(False))
+    apart, near = _split_touched(stored.select(*DAILY_COLUMNS), changes)
+    kept = apart.unionByName(_semi(near, changes, "left_anti")).withColumn("changed", F.lit(False))
     return kept.unionByName(changes.where(~F.col("deleted")).drop("deleted"))
 
 
@@ -105,20 +128,23 @@ def backfill_merge(spark: SparkSession, lines: DataFrame, store_dir: str,
     Returns the merged table (with ``changed``).
     """
     root = store_dir.rstrip("/")
-    sinks.write_table(daily_cost_current(lines.where(exported_before(cutoff))), f"{root}/stored")
-    return apply_backfill(spark, lines, root, cutoff)
+    repeats = sinks.new_table(repeated_places(lines, "line_id"), f"{root}/repeats")
+    sinks.write_table(daily_cost_current(lines.where(exported_before(cutoff)), repeats), f"{root}/stored")
+    return apply_backfill(spark, lines, root, cutoff, repeats)
 
 
 def apply_backfill(spark: SparkSession, lines: DataFrame, store_dir: str,
-                   cutoff: datetime = BACKFILL_CUTOFF) -> DataFrame:
+                   cutoff: datetime = BACKFILL_CUTOFF, repeats: DataFrame | None = None) -> DataFrame:
     """Write the changes beside the table stored in ``store_dir`` and return the merged table."""
     root = store_dir.rstrip("/")
+    if repeats is None:
+        repeats = sinks.new_table(repeated_places(lines, "line_id"), f"{root}/repeats")
     history = lines.where(exported_before(cutoff))
     batch = lines.where(~exported_before(cutoff))
     stored = sinks.read_written_table(spark, f"{root}/stored")
-    sinks.write_table(touched_keys(history, batch), f"{root}/touched")
+    sinks.write_table(touched_keys(history, batch, repeats), f"{root}/touched")
     keys = sinks.read_written_table(spark, f"{root}/touched")
-    sinks.write_table(backfill_changes(stored, history, batch, keys), f"{root}/changes")
+    sinks.write_table(backfill_changes(stored, history, batch, keys, repeats), f"{root}/changes")
     return merged_table(stored, sinks.read_written_table(spark, f"{root}/changes"))
 
 
